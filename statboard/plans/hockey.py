@@ -95,3 +95,38 @@ HOCKEY = LeaderboardSpec()
 ASSISTS = LeaderboardSpec(
     fact_value="A", value_is_text=False, total_col="Assists", total_type="bigint"
 )
+
+
+# Reference statements in DuckDB's SQL dialect over views named like the
+# tables.  They state independently what the jobs compute and are used by
+# the tests as oracles; they are not used to compute anything.
+PEOPLE_SQL = (
+    "SELECT coalesce(playerID, coachID, hofID) AS masterId, "
+    "trim(concat_ws(' ', firstName, lastName), ' ') AS userName FROM persons"
+)
+TEAM_NAMES_SQL = (
+    "SELECT tmID, name FROM team_seasons QUALIFY row_number() OVER "
+    "(PARTITION BY tmID ORDER BY year ASC NULLS FIRST, name ASC NULLS FIRST) = 1"
+)
+GOAL_VALUE_SQL = (
+    "CASE WHEN regexp_full_match(trim(G, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "THEN CAST(trim(G, ' ') AS DOUBLE) END"
+)
+CAREER_SQL = f"""
+WITH people AS ({PEOPLE_SQL}),
+team_names AS ({TEAM_NAMES_SQL}),
+goal_lines AS (SELECT playerID, tmID, {GOAL_VALUE_SQL} AS g FROM scoring),
+award_counts AS (SELECT playerID, count(*) AS Awards FROM awards_players GROUP BY playerID),
+groups AS (SELECT masterId, min(userName) AS Name, count(*) AS n FROM people GROUP BY masterId),
+totals AS (
+  SELECT l.playerID, sum(g) AS total,
+         list_sort(list(DISTINCT t.name) FILTER (WHERE t.name IS NOT NULL)) AS Teams
+  FROM goal_lines l LEFT JOIN team_names t USING (tmID) GROUP BY l.playerID),
+career AS (
+  SELECT g.masterId, g.Name, coalesce(a.Awards, 0) AS Awards,
+         CAST(trunc(coalesce(t.total * g.n, 0)) AS BIGINT) AS Goals,
+         coalesce(t.Teams, []) AS Teams
+  FROM groups g
+  LEFT JOIN totals t ON t.playerID = g.masterId
+  LEFT JOIN award_counts a ON a.playerID = g.masterId)
+"""

@@ -26,15 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import display_name, first_present, truncate
-from statboard.operators.joins import has_at_most, BROADCAST_ROWS
+from statboard.operators.joins import BROADCAST_ROWS, has_at_most
 from statboard.operators.ranking import top_k
 from statboard.operators.tables import count_by_key, one_per_key
 from statboard.plans.hockey import (
     ASSISTS,
     AWARDS,
+    CAREER_SQL,
+    GOAL_VALUE_SQL,
     HOCKEY,
     PERSONS,
     SCORING,
+    PEOPLE_SQL,
+    TEAM_NAMES_SQL,
     TEAM_SEASONS,
     LeaderboardSpec,
     read_source,
@@ -242,3 +246,39 @@ def career_totals_table(spark: SparkSession, folder: str) -> DataFrame:
 def aggregate_multi_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per (masterId, award count): name, goal sum and team names."""
     return aggregate_by_id_and_count(*_inputs(spark, folder))
+
+
+# DuckDB reference statements (see statboard.plans.hockey).
+CAREER_TOTALS_SQL = CAREER_SQL + "SELECT masterId, Name, Awards, Goals, Teams FROM career"
+TOP_GOAL_SCORERS_SQL = (
+    CAREER_SQL
+    + "SELECT Name, Awards, CAST(Goals AS INT) AS Goals, Teams FROM career "
+    "ORDER BY Goals DESC, masterId ASC NULLS LAST LIMIT 10"
+)
+TOP_GOAL_SCORERS_WITH_ID_SQL = (
+    CAREER_SQL.replace("coalesce(t.total * g.n, 0)", "coalesce(t.total, 0)")
+    + "SELECT masterId, Name, Awards, CAST(Goals AS INT) AS Goals, Teams FROM career "
+    "ORDER BY Goals DESC, masterId ASC NULLS LAST LIMIT 10"
+)
+TOP_IDENTIFIED_GOAL_SCORERS_SQL = (
+    CAREER_SQL
+    + "SELECT Name, Awards, CAST(Goals AS INT) AS Goals, Teams FROM career "
+    "WHERE masterId IS NOT NULL ORDER BY Goals DESC, masterId ASC LIMIT 10"
+)
+TOP_ASSIST_MAKERS_SQL = (
+    CAREER_SQL.replace(f"{GOAL_VALUE_SQL} AS g", "CAST(A AS DOUBLE) AS g")
+    + "SELECT Name, Awards, Goals AS Assists, Teams FROM career "
+    "ORDER BY Assists DESC, masterId ASC NULLS LAST LIMIT 10"
+)
+GOALS_BY_ID_AND_AWARDS_SQL = f"""
+WITH people AS ({PEOPLE_SQL}),
+team_names AS ({TEAM_NAMES_SQL}),
+award_counts AS (SELECT playerID, count(*) AS Awards FROM awards_players GROUP BY playerID),
+lines AS (SELECT s.playerID, {GOAL_VALUE_SQL} AS g, t.name FROM scoring s LEFT JOIN team_names t USING (tmID))
+SELECT p.masterId, a.Awards, min(p.userName) AS Name, sum(l.g) AS goal_sum,
+       coalesce(list_sort(list(DISTINCT l.name) FILTER (WHERE l.name IS NOT NULL)), []) AS Teams
+FROM people p
+LEFT JOIN award_counts a ON a.playerID = p.masterId
+LEFT JOIN lines l ON l.playerID = p.masterId
+GROUP BY p.masterId, a.Awards
+"""
