@@ -25,9 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statboard.functions.columns import display_name, first_present, truncate
+from statboard.functions.columns import array_to_text, display_name, first_present, truncate
 from statboard.operators.joins import BROADCAST_ROWS, has_at_most
-from statboard.operators.ranking import top_k
+from statboard.operators.ranking import sort_ranked, top_k
 from statboard.operators.tables import count_by_key, one_per_key
 from statboard.plans.hockey import (
     ASSISTS,
@@ -238,11 +238,6 @@ def assists_leaderboard_at(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard(*_inputs(spark, folder), spec=ASSISTS)
 
 
-def career_totals_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Career totals of every resolved person (goal totals as bigint)."""
-    return career_totals(*_inputs(spark, folder))
-
-
 def aggregate_multi_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per (masterId, award count): name, goal sum and team names."""
     return aggregate_by_id_and_count(*_inputs(spark, folder))
@@ -282,3 +277,26 @@ LEFT JOIN award_counts a ON a.playerID = p.masterId
 LEFT JOIN lines l ON l.playerID = p.masterId
 GROUP BY p.masterId, a.Awards
 """
+
+
+def goal_ranking_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resolved person's goal total, highest first, ties by id (null last)."""
+    totals = career_totals(*_inputs(spark, folder)).select("masterId", "Goals")
+    return sort_ranked(totals, "Goals", tie_break=["masterId"])
+
+
+def top_goal_ids_at(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The first ``k`` ids of the goal ranking, with their totals."""
+    totals = career_totals(*_inputs(spark, folder)).select("masterId", "Goals")
+    return top_k(totals, "Goals", k, tie_break=["masterId"])
+
+
+def team_list_text_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Each resolved person's team names as one ', '-joined text."""
+    totals = career_totals(*_inputs(spark, folder))
+    return totals.select("masterId", array_to_text("Teams").alias("Teams"))
+
+
+GOAL_RANKING_SQL = CAREER_SQL + "SELECT masterId, Goals FROM career ORDER BY Goals DESC, masterId ASC NULLS LAST"
+TOP_GOAL_IDS_SQL = GOAL_RANKING_SQL + " LIMIT 10"
+TEAM_LIST_TEXT_SQL = CAREER_SQL + "SELECT masterId, array_to_string(Teams, ', ') AS Teams FROM career"
