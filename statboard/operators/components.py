@@ -10,19 +10,23 @@ The edges are partitioned by member once and checkpointed, and every label
 table keeps that partitioning, so a round shuffles only the per-group
 minimum -- one row per group and task after partial aggregation -- and
 broadcasts it back when it is proven small.  Each round's labels are
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor's work be recomputed from the last round.
+persisted (memory, spilling to disk) and, every few rounds, checkpointed
+to the shared checkpoint folder: that cuts the lineage, so a lost
+executor's work is recomputed from at most a few rounds back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statboard.operators.joins import BROADCAST_ROWS, has_at_most
 
+# Rounds between checkpoints of the labels.
+CHECKPOINT_EVERY = 4
 # Salt buckets used to spread a giant component over tasks when sizes are joined back.
 SIZE_SALTS = 32
 
@@ -40,51 +44,165 @@ def connected_components(
     ``edges`` has one row per (member, group...) link (repeats allowed);
     ``members`` optionally adds members without links, who stay alone.
     Returns ``(member, component, size)``.
+
+    When the distinct groups are proven few, the work moves to the small
+    graph of groups (:func:`_components_via_groups`); otherwise labels
+    propagate over members (:func:`_components_by_members`).
     """
-    spark = edges.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         edges.select(member, *group)
         .where(F.col(member).isNotNull())
+        .where(_all_present(group))
+        .distinct()
+    )
+    if has_at_most(links.select(*group).distinct(), max_broadcast_rows):
+        return _components_via_groups(links, member, list(group), members, max_rounds)
+    return _components_by_members(links, member, list(group), members, max_rounds, max_broadcast_rows)
+
+
+def _components_via_groups(
+    links: DataFrame,
+    member: str,
+    group: list[str],
+    members: DataFrame | None,
+    max_rounds: int,
+) -> DataFrame:
+    """Components when groups are few: solve the group graph, map back.
+
+    Each member links all its groups to its lowest group (a star, which
+    keeps connectivity), so the group graph has at most one edge per link
+    and, after ``distinct``, at most one per pair of groups.  Labels
+    propagate over that small graph; members then take their lowest
+    group's label, and each component's lowest member and size come from
+    partially aggregated counts broadcast back -- there are no more
+    components than groups.  A component holding most members is just one
+    entry of the broadcast table, so it never lands on one task.
+    """
+    gkey = F.struct(*[F.col(g) for g in group])
+    keyed = links.select(member, gkey.alias("_g"))
+    by_member = Window.partitionBy(member)
+    stars = keyed.withColumn("_home", F.min("_g").over(by_member))
+    home = stars.where(F.col("_g") == F.col("_home")).select(member, "_home")
+    pairs = stars.select(F.col("_g").alias("_a"), F.col("_home").alias("_b"))
+    graph = _materialize(
+        pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).distinct(),
+        checkpoint=True,
+    )
+    labels = _materialize(graph.select("_a").distinct().select("_a", F.col("_a").alias("_label")), True)
+    cached: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
+        offered = graph.join(F.broadcast(labels.select(F.col("_a").alias("_b"), "_label")), "_b").groupBy(
+            "_a"
+        ).agg(F.min("_label").alias("_offer"))
+        updated = labels.join(F.broadcast(offered), "_a", "left").select(
+            "_a",
+            F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
+            (F.col("_offer") < F.col("_label")).alias("_changed"),
+        )
+        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = updated.where(F.col("_changed")).count()
+        if round_no % CHECKPOINT_EVERY == 0 or changed == 0:
+            updated = updated.checkpoint()
+            for df in cached:
+                df.unpersist()
+            cached = []
+        cached.append(updated)
+        labels = updated.select("_a", "_label")
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    group_labels = F.broadcast(labels.select(F.col("_a").alias("_home"), "_label"))
+    placed = home.join(group_labels, "_home").select(member, "_label")
+    summary = F.broadcast(
+        placed.groupBy("_label").agg(F.min(member).alias("component"), F.count(F.lit(1)).alias("size"))
+    )
+    linked = placed.join(summary, "_label").select(member, "component", "size")
+    if members is None:
+        return linked
+    alone = (
+        members.select(member)
+        .where(F.col(member).isNotNull())
         .distinct()
-        .repartition(partitions, member)
-        .checkpoint()
+        .join(placed.select(member), member, "left_anti")
+        .select(member, F.col(member).alias("component"), F.lit(1).cast("bigint").alias("size"))
     )
+    return linked.unionByName(alone)
+
+
+def _components_by_members(
+    links: DataFrame,
+    member: str,
+    group: list[str],
+    members: DataFrame | None,
+    max_rounds: int,
+    max_broadcast_rows: int,
+) -> DataFrame:
+    """Components by propagating labels over members, for many groups."""
+    spark = links.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _materialize(links.repartition(partitions, member), checkpoint=True)
     everyone = links.select(member)
     if members is not None:
         everyone = everyone.unionByName(members.select(member).where(F.col(member).isNotNull()))
-    labels = (
-        everyone.distinct()
-        .repartition(partitions, member)
-        .select(member, F.col(member).alias("label"))
-        .checkpoint()
+    labels = _materialize(
+        everyone.distinct().repartition(partitions, member).select(member, F.col(member).alias("label")),
+        checkpoint=True,
     )
-    for _ in range(max_rounds):
+    groups_are_few = has_at_most(links.select(*group).distinct(), max_broadcast_rows)
+    cached: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
         group_min = (
             links.join(labels, member).groupBy(*group).agg(F.min("label").alias("_group_label"))
         )
-        if has_at_most(group_min, max_broadcast_rows):
+        if groups_are_few:
             group_min = F.broadcast(group_min)
         candidates = links.join(group_min, list(group)).groupBy(member).agg(
             F.min("_group_label").alias("_candidate")
         )
-        updated = (
-            labels.join(candidates, member, "left")
-            .select(
-                member,
-                F.least("label", F.coalesce("_candidate", "label")).alias("label"),
-                (F.col("_candidate") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
+        updated = labels.join(candidates, member, "left").select(
+            member,
+            F.least("label", F.coalesce("_candidate", "label")).alias("label"),
+            (F.col("_candidate") < F.col("label")).alias("_changed"),
         )
+        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = updated.where(F.col("_changed")).count()
+        if round_no % CHECKPOINT_EVERY == 0 or changed == 0:
+            updated = updated.checkpoint()
+            for df in cached:
+                df.unpersist()
+            cached = []
+        cached.append(updated)
         labels = updated.select(member, "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
+        if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return _with_sizes(labels, member)
 
 
+def _all_present(cols: Sequence[str]) -> Column:
+    condition = F.lit(True)
+    for c in cols:
+        condition = condition & F.col(c).isNotNull()
+    return condition
+
+
+def _materialize(df: DataFrame, checkpoint: bool) -> DataFrame:
+    """Compute ``df`` once, keeping its partitioning; checkpoint it if asked.
+
+    Persisting first means the checkpoint writes the cached rows instead of
+    computing them a second time.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    if not checkpoint:
+        return df
+    saved = df.checkpoint()
+    df.unpersist()
+    return saved
+
+
 def _with_sizes(labels: DataFrame, member: str) -> DataFrame:
     """Attach each component's size.
 
