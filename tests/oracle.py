@@ -48,3 +48,9 @@ def assert_same(df: DataFrame, folder: str, sql: str, ordered: bool = False) ->
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: spark {g} != duckdb {w}"
+
+
+GOAL_VALUE_SQL_FOR_TESTS = (
+    "CASE WHEN regexp_full_match(trim(G, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "THEN CAST(trim(G, ' ') AS DOUBLE) END"
+)
