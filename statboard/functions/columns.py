@@ -52,8 +52,13 @@ def to_number(c: ColumnOrName) -> Column:
     already numbers and need only :func:`truncate`.
     """
     text = F.trim(_col(c))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    # A text of at most 300 characters cannot overflow a double, so the
+    # infinity check is only needed (and only evaluated) for longer texts.
+    return F.when(
+        text.rlike(NUMBER_PATTERN),
+        F.when(F.length(text) <= 300, value).when(F.abs(value) < F.lit(float("inf")), value),
+    )
 
 
 def goal_value(c: ColumnOrName = "G") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import display_name, first_present, strip_spaces
-from statboard.operators.tables import count_by_key, first_by_key
+from statboard.operators.tables import first_by_key
 from statboard.plans.hockey import AWARDS, HOCKEY, PEOPLE_SQL, PERSONS, read_source
 from statboard.plans.leaderboard import occurrence_counts, resolve_entities
 
@@ -86,9 +86,8 @@ def duplicate_person_ids(persons: DataFrame) -> DataFrame:
 
     ``rows`` counts them, ``names`` counts their distinct display names and
     ``exact_repeats`` says whether all of them are equal in every column.
-    Whole rows are reduced to one hash per row before the shuffle, and the
-    equality is decided by comparing distinct row counts, so no group is
-    ever collected.
+    Rows are first reduced to one per distinct (id, whole row), so exact
+    repeats are combined before the shuffle and no group is ever collected.
     """
     everything = F.struct(*[F.col(f"`{c}`") for c in persons.columns])
     rows = persons.select(
@@ -96,10 +95,13 @@ def duplicate_person_ids(persons: DataFrame) -> DataFrame:
         display_name("firstName", "lastName").alias("userName"),
         everything.alias("_row"),
     ).where(F.col("masterId").isNotNull())
-    grouped = rows.groupBy("masterId").agg(
-        F.count(F.lit(1)).alias("rows"),
+    distinct_rows = rows.groupBy("masterId", "_row").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("userName").alias("userName")
+    )
+    grouped = distinct_rows.groupBy("masterId").agg(
+        F.sum("_copies").alias("rows"),
         F.count_distinct("userName").alias("names"),
-        F.count_distinct("_row").alias("_distinct_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
     )
     return grouped.where(F.col("rows") > 1).select(
         "masterId", "rows", "names", (F.col("_distinct_rows") == 1).alias("exact_repeats")

@@ -186,6 +186,8 @@ def test_nan_and_infinity_text_are_not_numbers(spark):
     ]
     with pytest.raises(PySparkException):
         spark.createDataFrame([("2147483648",)], "G string").select(to_integer("G")).collect()
+    long_texts = spark.createDataFrame([("1" * 400,), ("0" * 350 + "1.5",)], "G string")
+    assert [r[0] for r in long_texts.select(to_number("G")).collect()] == [None, 1.5]
 
 
 def test_array_to_text_skips_nulls_and_never_gives_null(spark):
