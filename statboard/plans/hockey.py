@@ -97,7 +97,7 @@ ASSISTS = LeaderboardSpec(
 )
 
 
-# Reference statements in DuckDB's SQL dialect over views named like the
+# Check statements in DuckDB's SQL dialect over views named like the
 # tables.  They state independently what the jobs compute and are used by
 # the tests as oracles; they are not used to compute anything.
 PEOPLE_SQL = (

@@ -10,7 +10,7 @@ player.  The three summaries are all partitioned by the id, so joining them
 needs no further shuffle, and the top ``k`` is a take-ordered step rather
 than a global sort.
 
-Semantics kept from the hand-written job this replaces:
+Semantics:
 
 * a person's id is the first present of player, coach and hall-of-fame id,
   and people without any id form one group;
@@ -243,7 +243,7 @@ def aggregate_multi_at(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate_by_id_and_count(*_inputs(spark, folder))
 
 
-# DuckDB reference statements (see statboard.plans.hockey).
+# DuckDB check statements (see statboard.plans.hockey).
 CAREER_TOTALS_SQL = CAREER_SQL + "SELECT masterId, Name, Awards, Goals, Teams FROM career"
 TOP_GOAL_SCORERS_SQL = (
     CAREER_SQL

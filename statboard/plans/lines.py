@@ -247,7 +247,7 @@ def unknown_team_codes_at(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_team_codes(read_source(spark, folder, SCORING), read_source(spark, folder, TEAM_SEASONS))
 
 
-# DuckDB reference statements (see statboard.plans.hockey).
+# DuckDB check statements (see statboard.plans.hockey).
 PLAYER_GOALS_TEXT_SQL = "SELECT playerID, G FROM scoring"
 GOAL_NUMBERS_SQL = f"SELECT G, {GOAL_VALUE_SQL} AS n FROM scoring"
 GOAL_INTEGERS_SQL = f"SELECT G, CAST(trunc({GOAL_VALUE_SQL}) AS INTEGER) AS n FROM scoring"

@@ -113,7 +113,7 @@ def duplicate_person_ids_at(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_person_ids(read_source(spark, folder, PERSONS))
 
 
-# DuckDB reference statements (see statboard.plans.hockey).
+# DuckDB check statements (see statboard.plans.hockey).
 PEOPLE_ROWS_SQL = PEOPLE_SQL
 PERSON_IDS_SQL = "SELECT playerID, coachID, hofID, coalesce(playerID, coachID, hofID) AS masterId FROM persons"
 JOINED_NAMES_SQL = "SELECT concat_ws(' ', firstName, lastName) AS joined FROM persons"

@@ -189,7 +189,7 @@ def revision_conflicts_at(spark: SparkSession, folder: str) -> DataFrame:
     return revision_conflicts(read_source(spark, folder, REVISIONS))
 
 
-# DuckDB reference statements (see statboard.plans.hockey).
+# DuckDB check statements (see statboard.plans.hockey).
 DECIDING_REVISIONS_SQL = """
 SELECT * FROM scoring_revisions
 QUALIFY row_number() OVER (PARTITION BY playerID, year, stint, tmID ORDER BY revised_at DESC, revision_id DESC) = 1

@@ -59,7 +59,7 @@ def append_season_totals_at(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# DuckDB reference statement (see statboard.plans.hockey).
+# DuckDB check statement (see statboard.plans.hockey).
 SEASON_GOAL_TOTALS_SQL = f"""
 SELECT year, playerID, count(*) AS lines, sum({GOAL_VALUE_SQL}) AS goals
 FROM scoring WHERE playerID IS NOT NULL GROUP BY year, playerID

@@ -61,7 +61,7 @@ def award_counts_by_season_at(spark: SparkSession, folder: str) -> DataFrame:
     return award_counts_by_season(read_source(spark, folder, AWARDS))
 
 
-# DuckDB reference statements (see statboard.plans.hockey).
+# DuckDB check statements (see statboard.plans.hockey).
 NAME_PER_TEAM_SQL = TEAM_NAMES_SQL
 TEAM_NAME_PAIRS_SQL = "SELECT DISTINCT tmID, name FROM team_seasons"
 TEAM_IDS_AND_NAMES_SQL = "SELECT tmID, name FROM team_seasons"
