@@ -64,6 +64,29 @@ def occurrence_counts(occurrences: DataFrame, spec: LeaderboardSpec = HOCKEY) ->
     return count_by_key(occurrences.where(F.col(key).isNotNull()), key, spec.count_col)
 
 
+def _labels(dim: DataFrame, spec: LeaderboardSpec, max_rows: int) -> DataFrame:
+    """One label per dimension key, marked for broadcast when proven small."""
+    labels = label_per_key(dim, spec).select(
+        F.col(spec.dim_key).alias("_dim_key"), F.col(spec.dim_label).alias("_label")
+    )
+    return F.broadcast(labels) if has_at_most(labels, max_rows) else labels
+
+
+def fact_pairs(facts: DataFrame, spec: LeaderboardSpec = HOCKEY) -> DataFrame:
+    """Facts summed per (fact key, dimension key): ``_key, _dim_key, _sum``.
+
+    A hash aggregate with a fixed-width buffer, combined on the map side:
+    a key holding a third of all rows still sends one row per dimension
+    key and task.  Everything downstream works on these pairs.
+    """
+    lines = facts.where(F.col(spec.fact_key).isNotNull()).select(
+        F.col(spec.fact_key).alias("_key"),
+        F.col(spec.fact_label_key).alias("_dim_key"),
+        spec.value().alias("_value"),
+    )
+    return lines.groupBy("_key", "_dim_key").agg(F.sum("_value").alias("_sum"))
+
+
 def fact_summaries(
     facts: DataFrame,
     dim: DataFrame,
@@ -72,30 +95,12 @@ def fact_summaries(
 ) -> DataFrame:
     """Per fact key: ``total`` (null when no value) and sorted label set.
 
-    When the one-label-per-key dimension is proven small it is broadcast
-    into the scan of the facts, and the facts are aggregated in one
-    shuffle.  Otherwise the facts are first reduced to one row per (key,
-    dimension key) pair, and only those pairs are joined to the labels.
+    Facts are first reduced to (key, dimension key) pairs; only the pairs
+    are given labels -- by broadcast when the labels are proven small, by
+    a shuffle join otherwise -- and regrouped per key.
     """
-    labels = label_per_key(dim, spec).select(
-        F.col(spec.dim_key).alias("_dim_key"), F.col(spec.dim_label).alias("_label")
-    )
-    lines = facts.where(F.col(spec.fact_key).isNotNull()).select(
-        F.col(spec.fact_key).alias("_key"),
-        F.col(spec.fact_label_key).alias("_dim_key"),
-        spec.value().alias("_value"),
-    )
-    if has_at_most(labels, max_rows):
-        named = lines.join(F.broadcast(labels), "_dim_key", "left")
-        grouped = named.groupBy("_key").agg(
-            F.sum("_value").alias("total"), F.collect_set("_label").alias("_labels")
-        )
-    else:
-        pairs = lines.groupBy("_key", "_dim_key").agg(F.sum("_value").alias("_sum"))
-        named = pairs.join(labels, "_dim_key", "left")
-        grouped = named.groupBy("_key").agg(
-            F.sum("_sum").alias("total"), F.collect_set("_label").alias("_labels")
-        )
+    named = fact_pairs(facts, spec).join(_labels(dim, spec, max_rows), "_dim_key", "left")
+    grouped = named.groupBy("_key").agg(F.sum("_sum").alias("total"), F.collect_set("_label").alias("_labels"))
     return grouped.select(
         F.col("_key").alias(spec.fact_key),
         "total",
@@ -155,25 +160,58 @@ def leaderboard(
     keep_id: bool = False,
     dedupe_people: bool = False,
     identified_only: bool = False,
+    max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The first ``k`` rows of :func:`career_totals` by total descending.
 
     Ties go to the lower id (code point order), the null id last, so the
     answer is unique.  The id is dropped unless ``keep_id``.
+
+    Only the ``k`` chosen people need team names, so ranking uses plain
+    sums per player and the labels are attached to the chosen ids alone;
+    the per-(player, team) sums feed both steps from one shuffle.
     """
-    totals = career_totals(
-        persons,
-        facts,
-        dim,
-        occurrences,
-        spec,
-        total_type=spec.total_type,
-        dedupe_people=dedupe_people,
-        identified_only=identified_only,
+    people = resolve_entities(persons, spec)
+    if identified_only:
+        people = people.where(F.col("masterId").isNotNull())
+    groups = people.groupBy("masterId").agg(
+        F.min("userName").alias(spec.name_col), F.count(F.lit(1)).alias("_rows")
+    )
+    pairs = fact_pairs(facts, spec)
+    totals = pairs.groupBy("_key").agg(F.sum("_sum").alias("_total"))
+    counts = occurrence_counts(occurrences, spec)
+    multiplier = F.lit(1) if dedupe_people else F.col("_rows")
+    scored = (
+        groups.join(totals, groups["masterId"] == totals["_key"], "left")
+        .join(counts, groups["masterId"] == counts[spec.occurrence_key], "left")
+        .select(
+            groups["masterId"],
+            F.col(spec.name_col),
+            F.coalesce(counts[spec.count_col], F.lit(0).cast("bigint")).alias(spec.count_col),
+            truncate(F.coalesce(F.col("_total") * multiplier, F.lit(0.0)), spec.total_type).alias(
+                spec.total_col
+            ),
+        )
+    )
+    best = top_k(scored, spec.total_col, k, tie_break=["masterId"])
+    # At most k ids: a proven bound, so they are broadcast into the pairs.
+    chosen = F.broadcast(best.select(F.col("masterId").alias("_key")))
+    names = (
+        pairs.join(chosen, "_key")
+        .join(_labels(dim, spec, max_rows), "_dim_key", "left")
+        .groupBy("_key")
+        .agg(F.array_sort(F.collect_set("_label")).alias(spec.labels_col))
+    )
+    board = best.join(names, best["masterId"] == names["_key"], "left").select(
+        best["masterId"],
+        F.col(spec.name_col),
+        F.col(spec.count_col),
+        F.col(spec.total_col),
+        F.coalesce(names[spec.labels_col], F.array().cast("array<string>")).alias(spec.labels_col),
     )
-    board = top_k(totals, spec.total_col, k, tie_break=["masterId"])
     out = [spec.name_col, spec.count_col, spec.total_col, spec.labels_col]
-    return board.select(*(["masterId"] if keep_id else []), *out)
+    ranked = top_k(board, spec.total_col, k, tie_break=["masterId"])
+    return ranked.select(*(["masterId"] if keep_id else []), *out)
 
 
 def aggregate_by_id_and_count(

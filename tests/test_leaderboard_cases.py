@@ -107,7 +107,7 @@ def test_total_beyond_int_is_exact_as_bigint_and_an_error_as_int(spark):
     persons, scoring_df, teams, awards = fx.frames(spark, scoring=scoring)
     totals = {r.masterId: r.Goals for r in career_totals(persons, scoring_df, teams, awards).collect()}
     assert totals["player1"] == 3_000_000_008
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="out of int range"):
         leaderboard(persons, scoring_df, teams, awards).collect()
 
 
