@@ -160,58 +160,28 @@ def leaderboard(
     keep_id: bool = False,
     dedupe_people: bool = False,
     identified_only: bool = False,
-    max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The first ``k`` rows of :func:`career_totals` by total descending.
 
     Ties go to the lower id (code point order), the null id last, so the
-    answer is unique.  The id is dropped unless ``keep_id``.
-
-    Only the ``k`` chosen people need team names, so ranking uses plain
-    sums per player and the labels are attached to the chosen ids alone;
-    the per-(player, team) sums feed both steps from one shuffle.
+    answer is unique.  The id is dropped unless ``keep_id``.  Each input is
+    scanned once: the label sets ride along with the totals (collected over
+    per-(player, team) pairs, not lines), so naming the chosen rows needs
+    no second pass over the facts.
     """
-    people = resolve_entities(persons, spec)
-    if identified_only:
-        people = people.where(F.col("masterId").isNotNull())
-    groups = people.groupBy("masterId").agg(
-        F.min("userName").alias(spec.name_col), F.count(F.lit(1)).alias("_rows")
-    )
-    pairs = fact_pairs(facts, spec)
-    totals = pairs.groupBy("_key").agg(F.sum("_sum").alias("_total"))
-    counts = occurrence_counts(occurrences, spec)
-    multiplier = F.lit(1) if dedupe_people else F.col("_rows")
-    scored = (
-        groups.join(totals, groups["masterId"] == totals["_key"], "left")
-        .join(counts, groups["masterId"] == counts[spec.occurrence_key], "left")
-        .select(
-            groups["masterId"],
-            F.col(spec.name_col),
-            F.coalesce(counts[spec.count_col], F.lit(0).cast("bigint")).alias(spec.count_col),
-            truncate(F.coalesce(F.col("_total") * multiplier, F.lit(0.0)), spec.total_type).alias(
-                spec.total_col
-            ),
-        )
-    )
-    best = top_k(scored, spec.total_col, k, tie_break=["masterId"])
-    # At most k ids: a proven bound, so they are broadcast into the pairs.
-    chosen = F.broadcast(best.select(F.col("masterId").alias("_key")))
-    names = (
-        pairs.join(chosen, "_key")
-        .join(_labels(dim, spec, max_rows), "_dim_key", "left")
-        .groupBy("_key")
-        .agg(F.array_sort(F.collect_set("_label")).alias(spec.labels_col))
-    )
-    board = best.join(names, best["masterId"] == names["_key"], "left").select(
-        best["masterId"],
-        F.col(spec.name_col),
-        F.col(spec.count_col),
-        F.col(spec.total_col),
-        F.coalesce(names[spec.labels_col], F.array().cast("array<string>")).alias(spec.labels_col),
+    totals = career_totals(
+        persons,
+        facts,
+        dim,
+        occurrences,
+        spec,
+        total_type=spec.total_type,
+        dedupe_people=dedupe_people,
+        identified_only=identified_only,
     )
+    board = top_k(totals, spec.total_col, k, tie_break=["masterId"])
     out = [spec.name_col, spec.count_col, spec.total_col, spec.labels_col]
-    ranked = top_k(board, spec.total_col, k, tie_break=["masterId"])
-    return ranked.select(*(["masterId"] if keep_id else []), *out)
+    return board.select(*(["masterId"] if keep_id else []), *out)
 
 
 def aggregate_by_id_and_count(
