@@ -294,3 +294,28 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     + " AS blanks, count(*) AS rows FROM scoring"
     for name, dtype in SCORING_TYPES.items()
 )
+
+
+def points_mismatches(scoring: DataFrame) -> DataFrame:
+    """Stat lines whose reported points differ from goals plus assists.
+
+    Only lines with readable goals and non-null assists and points are
+    compared; ``expected`` is goals plus assists.  A narrow filter over the
+    scan: no shuffle.
+    """
+    expected = goal_value("G") + F.col("A")
+    return scoring.where(expected.isNotNull() & F.col("Pts").isNotNull() & (F.col("Pts") != expected)).select(
+        "playerID", "year", "stint", "tmID", "G", "A", "Pts", expected.alias("expected")
+    )
+
+
+def points_mismatches_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Stat lines whose points are not goals plus assists, for review."""
+    return points_mismatches(read_source(spark, folder, SCORING))
+
+
+POINTS_MISMATCHES_SQL = f"""
+SELECT playerID, year, stint, tmID, G, A, Pts, {GOAL_VALUE_SQL} + A AS expected
+FROM scoring
+WHERE ({GOAL_VALUE_SQL} + A) IS NOT NULL AND Pts IS NOT NULL AND Pts <> {GOAL_VALUE_SQL} + A
+"""
