@@ -81,7 +81,8 @@ def _components_via_groups(
     gkey = F.struct(*[F.col(g) for g in group])
     keyed = links.select(member, gkey.alias("_g"))
     by_member = Window.partitionBy(member)
-    stars = keyed.withColumn("_home", F.min("_g").over(by_member))
+    # Saved once: both the group graph and each member's home group read it.
+    stars = _materialize(keyed.withColumn("_home", F.min("_g").over(by_member)), checkpoint=True)
     home = stars.where(F.col("_g") == F.col("_home")).select(member, "_home")
     pairs = stars.select(F.col("_g").alias("_a"), F.col("_home").alias("_b"))
     graph = _materialize(
@@ -89,29 +90,20 @@ def _components_via_groups(
         checkpoint=True,
     )
     labels = _materialize(graph.select("_a").distinct().select("_a", F.col("_a").alias("_label")), True)
-    cached: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
-        offered = graph.join(F.broadcast(labels.select(F.col("_a").alias("_b"), "_label")), "_b").groupBy(
-            "_a"
-        ).agg(F.min("_label").alias("_offer"))
-        updated = labels.join(F.broadcast(offered), "_a", "left").select(
+
+    def step(current: DataFrame) -> DataFrame:
+        offered = (
+            graph.join(F.broadcast(current.select(F.col("_a").alias("_b"), "_label")), "_b")
+            .groupBy("_a")
+            .agg(F.min("_label").alias("_offer"))
+        )
+        return current.join(F.broadcast(offered), "_a", "left").select(
             "_a",
             F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
             (F.col("_offer") < F.col("_label")).alias("_changed"),
         )
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where(F.col("_changed")).count()
-        if round_no % CHECKPOINT_EVERY == 0 or changed == 0:
-            updated = updated.checkpoint()
-            for df in cached:
-                df.unpersist()
-            cached = []
-        cached.append(updated)
-        labels = updated.select("_a", "_label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+    labels = _propagate(labels, step, max_rounds).select("_a", "_label")
     group_labels = F.broadcast(labels.select(F.col("_a").alias("_home"), "_label"))
     placed = home.join(group_labels, "_home").select(member, "_label")
     summary = F.broadcast(
@@ -150,35 +142,46 @@ def _components_by_members(
         checkpoint=True,
     )
     groups_are_few = has_at_most(links.select(*group).distinct(), max_broadcast_rows)
-    cached: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
-        group_min = (
-            links.join(labels, member).groupBy(*group).agg(F.min("label").alias("_group_label"))
-        )
+
+    def step(current: DataFrame) -> DataFrame:
+        group_min = links.join(current, member).groupBy(*group).agg(F.min("label").alias("_group_label"))
         if groups_are_few:
             group_min = F.broadcast(group_min)
         candidates = links.join(group_min, list(group)).groupBy(member).agg(
             F.min("_group_label").alias("_candidate")
         )
-        updated = labels.join(candidates, member, "left").select(
+        return current.join(candidates, member, "left").select(
             member,
             F.least("label", F.coalesce("_candidate", "label")).alias("label"),
             (F.col("_candidate") < F.col("label")).alias("_changed"),
         )
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where(F.col("_changed")).count()
+
+    labels = _propagate(labels, step, max_rounds).select(member, "label")
+    return _with_sizes(labels, member)
+
+
+def _propagate(labels: DataFrame, step, max_rounds: int) -> DataFrame:
+    """Apply ``step`` until no row reports ``_changed``; return the last labels.
+
+    Each round's result is persisted, so counting the changes and feeding
+    the next round compute it once; every ``CHECKPOINT_EVERY`` rounds, and
+    at the end, it is checkpointed to the shared folder and the persisted
+    copies are released.
+    """
+    persisted: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
+        current = step(labels).persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(current)
+        changed = current.where(F.col("_changed")).count()
         if round_no % CHECKPOINT_EVERY == 0 or changed == 0:
-            updated = updated.checkpoint()
-            for df in cached:
+            current = current.checkpoint()
+            for df in persisted:
                 df.unpersist()
-            cached = []
-        cached.append(updated)
-        labels = updated.select(member, "label")
+            persisted = []
+        labels = current.drop("_changed")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return _with_sizes(labels, member)
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def _all_present(cols: Sequence[str]) -> Column:
