@@ -25,9 +25,16 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` marked for broadcast when it is proven small, and whether it was."""
-    if has_at_most(df, max_rows):
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = BROADCAST_ROWS, source: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """``df`` marked for broadcast when it is proven small, and whether it was.
+
+    ``source`` is an input that ``df`` aggregates (so ``df`` has at most as
+    many rows): it is checked first, with a scan that stops early, which
+    spares running the aggregation just to count its output.
+    """
+    if (source is not None and has_at_most(source, max_rows)) or has_at_most(df, max_rows):
         return F.broadcast(df), True
     return df, False
 
@@ -38,16 +45,18 @@ def lookup(
     on: str | Sequence[str],
     columns: Sequence[str] | None = None,
     max_rows: int = BROADCAST_ROWS,
+    dim_source: DataFrame | None = None,
 ) -> DataFrame:
     """Many-to-one left join: each fact row gets ``columns`` of its dim row.
 
     ``dim`` must be unique on ``on``; no fact row is lost or multiplied, and
     a null or unknown key gives nulls.  The dim side is broadcast when it is
-    proven to have at most ``max_rows`` rows.
+    proven to have at most ``max_rows`` rows (``dim_source``, the table it
+    was aggregated from, if given, is checked first).
     """
     keys = [on] if isinstance(on, str) else list(on)
     wanted = [c for c in (columns or dim.columns) if c not in keys]
-    side, _ = broadcast_if_bounded(dim.select(*keys, *wanted), max_rows)
+    side, _ = broadcast_if_bounded(dim.select(*keys, *wanted), max_rows, dim_source)
     return facts.join(side, keys, "left")
 
 

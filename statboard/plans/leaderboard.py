@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import array_to_text, display_name, first_present, truncate
-from statboard.operators.joins import BROADCAST_ROWS, has_at_most
+from statboard.operators.joins import BROADCAST_ROWS, broadcast_if_bounded
 from statboard.operators.ranking import sort_ranked, top_k
 from statboard.operators.tables import count_by_key, one_per_key
 from statboard.plans.hockey import (
@@ -69,7 +69,8 @@ def _labels(dim: DataFrame, spec: LeaderboardSpec, max_rows: int) -> DataFrame:
     labels = label_per_key(dim, spec).select(
         F.col(spec.dim_key).alias("_dim_key"), F.col(spec.dim_label).alias("_label")
     )
-    return F.broadcast(labels) if has_at_most(labels, max_rows) else labels
+    side, _ = broadcast_if_bounded(labels, max_rows, source=dim)
+    return side
 
 
 def fact_pairs(facts: DataFrame, spec: LeaderboardSpec = HOCKEY) -> DataFrame:

@@ -56,7 +56,7 @@ def lines_with_team_names(scoring: DataFrame, teams: DataFrame) -> DataFrame:
     The one-name-per-team table is proven small before it is broadcast.
     """
     names = label_per_key(teams, HOCKEY)
-    return lookup(scoring, names, "tmID", ["name"])
+    return lookup(scoring, names, "tmID", ["name"], dim_source=teams)
 
 
 def join_lookup_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,13 +71,14 @@ def apply_revisions(
 ) -> DataFrame:
     """The current stat lines after the deciding revisions are applied.
 
-    When the deciding revisions are proven small they are broadcast into
-    the scan of the lines, and a second, key-only scan finds the revisions
-    that insert new lines; no stat line is shuffled.  Otherwise both sides
-    are shuffled once into a full outer join on the key.
+    When the revisions are proven few (a scan that stops early, so the
+    deciding revisions, one per key, are fewer still) the deciders are
+    broadcast into the scan of the lines, and a second, key-only scan finds
+    the revisions that insert new lines; no stat line is shuffled.
+    Otherwise both sides are shuffled once into a full outer join on the key.
     """
     deciders = deciding_revisions(revisions, key)
-    if has_at_most(deciders, max_rows):
+    if has_at_most(revisions, max_rows):
         return _apply_broadcast(lines, deciders, key)
     return _apply_shuffled(lines, deciders, key)
 

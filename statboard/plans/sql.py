@@ -79,11 +79,15 @@ def leaderboard_steps(broadcast_names: bool, k: int = 10) -> list[tuple[str, str
             "award_counts",
             "SELECT playerID, count(*) AS Awards FROM {awards} WHERE playerID IS NOT NULL GROUP BY playerID",
         ),
+        (
+            "player_pairs",
+            f"SELECT playerID, tmID, sum({_goal('G')}) AS total "
+            "FROM {scoring} WHERE playerID IS NOT NULL GROUP BY playerID, tmID",
+        ),
         (
             "player_totals",
-            f"SELECT {hint}s.playerID, sum(s.goal) AS total, array_sort(collect_set(t.name)) AS Teams "
-            f"FROM (SELECT playerID, tmID, {_goal('G')} AS goal FROM {{scoring}} WHERE playerID IS NOT NULL) s "
-            "LEFT JOIN {team_names} t ON s.tmID = t.tmID GROUP BY s.playerID",
+            f"SELECT {hint}p.playerID, sum(p.total) AS total, array_sort(collect_set(t.name)) AS Teams "
+            "FROM {player_pairs} p LEFT JOIN {team_names} t ON p.tmID = t.tmID GROUP BY p.playerID",
         ),
         (
             "person_groups",
@@ -121,11 +125,14 @@ def leaderboard_sql(
 
     Gives exactly the rows, types and order of
     :func:`statboard.plans.leaderboard.leaderboard`.  The team-name step
-    is hinted for broadcast only once it is proven small.
+    is hinted for broadcast only once it is proven small: the team seasons
+    it reduces are checked first, then, if needed, the step's own output.
     """
-    names_probe = run_sql(spark, {"teams": teams}, leaderboard_steps(False, k)[1:2])
+    small = has_at_most(teams, max_rows)
+    if not small:
+        small = has_at_most(run_sql(spark, {"teams": teams}, leaderboard_steps(False, k)[1:2]), max_rows)
     inputs = {"persons": persons, "scoring": scoring, "teams": teams, "awards": awards}
-    return run_sql(spark, inputs, leaderboard_steps(has_at_most(names_probe, max_rows), k))
+    return run_sql(spark, inputs, leaderboard_steps(small, k))
 
 
 def leaderboard_sql_at(spark: SparkSession, folder: str) -> DataFrame:
