@@ -73,3 +73,71 @@ def attach(
     them already partitioned alike and joins without another shuffle.
     """
     return left.join(right, condition, how).select(*columns)
+
+
+# A key is hot when it holds more than 1/HOT_KEY_SHARE of all rows, so at
+# most HOT_KEY_SHARE keys are ever hot and their table is safe to broadcast.
+HOT_KEY_SHARE = 1000
+# Buckets a hot key's rows are spread over.
+SALT_BUCKETS = 32
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = 1, share: int = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``max(min_rows, rows / share)`` rows of ``df``.
+
+    There are at most ``share`` of them.  Counting is partially aggregated,
+    so finding a hot key costs one partial row per task.
+    """
+    total = df.count()
+    threshold = max(int(min_rows), total // max(int(share), 1))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > threshold).select(F.col(key).alias("_hot_key"))
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    buckets: int = SALT_BUCKETS,
+    min_hot_rows: int = 1,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, safe for hot keys.
+
+    The right side's rows of a hot key are spread over ``buckets`` salt
+    values (a hash of the whole row, so retries place rows identically);
+    the left rows of that key are repeated once per salt.  Other keys join
+    on salt 0.  A repeated left row that meets no right row is dropped:
+    a hot key has right rows, so each left row still meets all of them
+    exactly once.  Returns all columns of both sides plus nothing else.
+    """
+    hot = F.broadcast(hot_keys(right, right_key, min_hot_rows).withColumn("_hot", F.lit(True)))
+    right_cols = right.columns
+    salted_right = (
+        right.join(hot, right[right_key] == hot["_hot_key"], "left")
+        .withColumn(
+            "_salt",
+            F.when(
+                F.col("_hot"), F.pmod(F.xxhash64(*[right[c] for c in right_cols]), F.lit(buckets))
+            ).otherwise(F.lit(0)).cast("int"),
+        )
+        .select(*[right[c] for c in right_cols], F.col("_salt").alias("_rsalt"))
+    )
+    salted_left = (
+        left.join(hot, left[left_key] == hot["_hot_key"], "left")
+        .withColumn(
+            "_lsalt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .withColumn("_left_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+        .drop("_hot_key", "_hot")
+    )
+    joined = salted_left.join(
+        salted_right,
+        (salted_left[left_key] == salted_right[right_key]) & (salted_left["_lsalt"] == salted_right["_rsalt"]),
+        "left",
+    )
+    kept = joined.where(~F.col("_left_hot") | F.col("_rsalt").isNotNull())
+    return kept.drop("_lsalt", "_left_hot", "_rsalt")

@@ -35,3 +35,30 @@ def test_team_lookup_without_broadcast(spark, odd):
     names = label_per_key(teams)
     shuffled = lookup(scoring, names, "tmID", ["name"], max_rows=0)
     assert _sorted(lines_with_team_names(scoring, teams)) == _sorted(shuffled)
+
+
+def test_salted_left_join_equals_plain_left_join(spark, odd):
+    from pyspark.sql import functions as F
+
+    from statboard.operators.joins import salted_left_join
+    from statboard.plans.leaderboard import resolve_entities
+    from statboard.plans.hockey import PERSONS
+
+    people = resolve_entities(read_source(spark, odd, PERSONS))
+    lines = read_source(spark, odd, SCORING).where(F.col("playerID").isNotNull()).select("playerID", "G", "tmID")
+    plain = people.join(lines, people["masterId"] == lines["playerID"], "left").select(
+        "masterId", "G", "tmID"
+    )
+    for buckets in (1, 4, 32):
+        salted = salted_left_join(people, lines, "masterId", "playerID", buckets=buckets).select(
+            "masterId", "G", "tmID"
+        )
+        assert _sorted(salted) == _sorted(plain)
+
+
+def test_hot_keys_are_bounded(spark, odd):
+    from statboard.operators.joins import hot_keys
+
+    lines = read_source(spark, odd, SCORING)
+    hot = [r[0] for r in hot_keys(lines, "playerID", share=20).collect()]
+    assert "ostrava00" in hot and len(hot) <= 20
