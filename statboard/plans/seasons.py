@@ -33,8 +33,10 @@ def season_totals(scoring: DataFrame, seasons: Iterable[int] | None = None) -> D
 def write_seasons(scoring: DataFrame, path: str, seasons: Iterable[int] | None = None) -> None:
     """Replace the given seasons' partitions (all seasons if none given)."""
     (
+        # Rebalance by season: adaptive execution splits a large season over
+        # several writers and merges small ones, so files stay well sized.
         season_totals(scoring, seasons)
-        .repartition("year")
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")

@@ -17,6 +17,11 @@ Every step is a function of the base lines and the set of revisions seen,
 so a batch replayed after a crash at any point rewrites the same rows.
 Each touched bucket also gets a marker row, so a bucket whose lines were
 all deleted is still replaced.
+
+Rewriting touched buckets is copy-on-write: cheap when batches are small
+relative to the bucket count.  When batches touch most buckets, skip the
+target and read :func:`read_merged_lines` instead, which merges the base
+lines with the winners at read time (the winners alone are kept current).
 """
 
 from __future__ import annotations
@@ -132,3 +137,10 @@ def start_revision_upsert(
 def read_current_lines(spark: SparkSession, target: str) -> DataFrame:
     """The target table's stat lines, without the bucket markers."""
     return spark.read.parquet(target).where(~F.col(MARKER)).select(*MERGED_COLUMNS)
+
+
+def read_merged_lines(spark: SparkSession, base: str, winners: str) -> DataFrame:
+    """The current stat lines merged at read time from the base and the winners."""
+    lines = spark.read.parquet(base).drop(BUCKET)
+    deciders = spark.read.parquet(winners).drop(BUCKET)
+    return apply_revisions(lines, deciders).select(*MERGED_COLUMNS)

@@ -88,6 +88,7 @@ def test_revision_upsert_is_order_free_and_replay_safe(spark):
     revisions.init_revision_target(lines, base, target, winners, revs.schema, buckets=4)
     _two_rounds(spark, revs, lambda s: revisions.start_revision_upsert(s, base, target, winners, cp, 4))
     assert sorted(map(tuple, revisions.read_current_lines(spark, target).collect()), key=str) == want
+    assert sorted(map(tuple, revisions.read_merged_lines(spark, base, winners).collect()), key=str) == want
     # Replaying an old batch by hand changes nothing.
     revisions.merge_revision_batch(revs.where("revision_id <= 3"), base, target, winners, 4)
     assert sorted(map(tuple, revisions.read_current_lines(spark, target).collect()), key=str) == want
