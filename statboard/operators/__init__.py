@@ -4,7 +4,15 @@ They take column names as parameters, use the caller's session, leave its
 settings alone and never collect data to the driver.
 """
 
-from statboard.operators.joins import attach, broadcast_if_bounded, has_at_most, lookup
+from statboard.operators.components import connected_components
+from statboard.operators.joins import (
+    attach,
+    broadcast_if_bounded,
+    has_at_most,
+    hot_keys,
+    lookup,
+    salted_left_join,
+)
 from statboard.operators.ranking import ranking_order, sort_ranked, top_k, top_k_per_group
 from statboard.operators.tables import (
     count_by_key,
@@ -19,13 +27,16 @@ from statboard.operators.tables import (
 __all__ = [
     "attach",
     "broadcast_if_bounded",
+    "connected_components",
     "count_by_key",
     "distinct_rows",
     "first_by_key",
     "has_at_most",
+    "hot_keys",
     "lookup",
     "one_per_key",
     "ranking_order",
+    "salted_left_join",
     "set_by_key",
     "sort_ranked",
     "sum_by_key",
