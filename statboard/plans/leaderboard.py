@@ -218,7 +218,8 @@ def aggregate_by_id_and_count(
     )
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four leaderboard inputs of a landing zone: people, lines, team seasons, awards."""
     return (
         read_source(spark, folder, PERSONS),
         read_source(spark, folder, SCORING),
@@ -229,27 +230,27 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
 
 def leaderboard_at(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 career goal scorers of the landing zone at ``folder``."""
-    return leaderboard(*_inputs(spark, folder))
+    return leaderboard(*read_inputs(spark, folder))
 
 
 def leaderboard_identified_only_at(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 career goal scorers, ignoring people who have no id."""
-    return leaderboard(*_inputs(spark, folder), identified_only=True)
+    return leaderboard(*read_inputs(spark, folder), identified_only=True)
 
 
 def leaderboard_dedup_people_at(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 career goal scorers, each person id counted once, with the id."""
-    return leaderboard(*_inputs(spark, folder), keep_id=True, dedupe_people=True)
+    return leaderboard(*read_inputs(spark, folder), keep_id=True, dedupe_people=True)
 
 
 def assists_leaderboard_at(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 career assist makers."""
-    return leaderboard(*_inputs(spark, folder), spec=ASSISTS)
+    return leaderboard(*read_inputs(spark, folder), spec=ASSISTS)
 
 
 def aggregate_multi_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per (masterId, award count): name, goal sum and team names."""
-    return aggregate_by_id_and_count(*_inputs(spark, folder))
+    return aggregate_by_id_and_count(*read_inputs(spark, folder))
 
 
 # DuckDB check statements (see statboard.plans.hockey).
@@ -290,19 +291,19 @@ GROUP BY p.masterId, a.Awards
 
 def goal_ranking_at(spark: SparkSession, folder: str) -> DataFrame:
     """Every resolved person's goal total, highest first, ties by id (null last)."""
-    totals = career_totals(*_inputs(spark, folder)).select("masterId", "Goals")
+    totals = career_totals(*read_inputs(spark, folder)).select("masterId", "Goals")
     return sort_ranked(totals, "Goals", tie_break=["masterId"])
 
 
 def top_goal_ids_at(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The first ``k`` ids of the goal ranking, with their totals."""
-    totals = career_totals(*_inputs(spark, folder)).select("masterId", "Goals")
+    totals = career_totals(*read_inputs(spark, folder)).select("masterId", "Goals")
     return top_k(totals, "Goals", k, tie_break=["masterId"])
 
 
 def team_list_text_at(spark: SparkSession, folder: str) -> DataFrame:
     """Each resolved person's team names as one ', '-joined text."""
-    totals = career_totals(*_inputs(spark, folder))
+    totals = career_totals(*read_inputs(spark, folder))
     return totals.select("masterId", array_to_text("Teams").alias("Teams"))
 
 
