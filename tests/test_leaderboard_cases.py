@@ -203,3 +203,38 @@ def test_display_name_strips_spaces_only(spark):
     df = spark.createDataFrame([("  A", "B  "), (None, None), ("\tC", None)], "f string, l string")
     assert [r[0] for r in df.select(display_name("f", "l")).collect()] == ["A B", "", "\tC"]
     assert df.select(F.lit(1)).count() == 3
+
+
+VARIANTS = {
+    "no_id_people": {"persons": fx.PERSONS + [(None, None, None, "Zed", "Two"), (None, None, None, "Ann", "One")]},
+    "empty_id": {"persons": fx.PERSONS + [("", "coach9", None, "Empty", "Id")]},
+    "unknown_team": {"scoring": fx.SCORING + [("player2", 2001, "tmUnknown", "5")]},
+    "bad_goal_text": {"scoring": fx.SCORING + [("player2", 2000, "tmId2", g) for g in ("1.5", "abc", "NaN", None, " 4")]},
+    "null_team_ids": {"teams": fx.TEAMS + [(None, "Ghost", 1990)], "scoring": fx.SCORING + [("player3", 2001, None, "3")]},
+    "renamed_team": {"teams": fx.TEAMS + [("tmId2", "Zed", 1999), ("tmId3", None, 1990)]},
+    "repeated_person": {"persons": fx.PERSONS + [fx.PERSONS[0], fx.PERSONS[3]]},
+    "ties": {
+        "persons": [(f"p{i:02d}", None, None, f"Tied{i:02d}", None) for i in range(12)],
+        "scoring": [(f"p{i:02d}", 2000, "tmId1", "7") for i in range(12)],
+    },
+    "empty": {"persons": [], "teams": [], "scoring": [], "awards": []},
+}
+
+
+@pytest.mark.parametrize("variant", sorted(VARIANTS))
+def test_sql_route_equals_dataframe_route_on_every_variant(spark, variant):
+    persons, scoring, teams, awards = fx.frames(spark, **VARIANTS[variant])
+    dataframe_route = leaderboard(persons, scoring, teams, awards)
+    sql_route = leaderboard_sql(spark, persons, scoring, teams, awards)
+    assert sql_route.schema == dataframe_route.schema
+    assert rows(sql_route) == rows(dataframe_route)
+
+
+def test_team_name_without_an_order_is_the_lowest_name(spark):
+    from statboard.plans.hockey import LeaderboardSpec
+
+    teams = fx.TEAMS + [("tmId2", "Zed", 1999)]
+    _, _, teams_df, _ = fx.frames(spark, teams=teams)
+    unordered = label_per_key(teams_df, LeaderboardSpec(dim_order=None))
+    assert dict(rows(unordered))["tmId2"] == "Team Name2"
+    assert dict(rows(label_per_key(teams_df, HOCKEY)))["tmId2"] == "Zed"
