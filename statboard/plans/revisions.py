@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.operators.joins import BROADCAST_ROWS, has_at_most
@@ -169,20 +169,26 @@ def revision_conflicts(revisions: DataFrame, key: Sequence[str] = LINE_KEY) -> D
 
     Per key with two or more revisions sharing the latest ``revised_at``:
     that instant, how many share it, the winner (largest revision id) and
-    their sorted distinct ops.  One shuffle on the key serves both the
-    window and the grouping after it.
+    their sorted distinct ops.  Both steps are partially aggregated
+    groupings -- first per (key, instant), then the latest instant per
+    key -- so even a key holding most revisions never gathers them in one
+    task.
     """
-    by_key = Window.partitionBy(*key)
-    latest = revisions.withColumn("_latest", F.max("revised_at").over(by_key)).where(
-        F.col("revised_at") == F.col("_latest")
-    )
-    grouped = latest.groupBy(*key).agg(
-        F.max("revised_at").alias("revised_at"),
+    per_instant = revisions.groupBy(*key, "revised_at").agg(
         F.count(F.lit(1)).alias("revisions"),
         F.max("revision_id").alias("winner"),
-        F.array_sort(F.collect_set("op")).alias("ops"),
+        F.collect_set("op").alias("_ops"),
+    )
+    latest = per_instant.groupBy(*key).agg(
+        F.max_by(F.struct("revised_at", "revisions", "winner", "_ops"), "revised_at").alias("_l")
+    )
+    return latest.where(F.col("_l.revisions") >= 2).select(
+        *key,
+        F.col("_l.revised_at").alias("revised_at"),
+        F.col("_l.revisions").alias("revisions"),
+        F.col("_l.winner").alias("winner"),
+        F.array_sort("_l._ops").alias("ops"),
     )
-    return grouped.where(F.col("revisions") >= 2)
 
 
 def revision_conflicts_at(spark: SparkSession, folder: str) -> DataFrame:
