@@ -101,43 +101,54 @@ def salted_left_join(
     right_key: str,
     buckets: int = SALT_BUCKETS,
     min_hot_rows: int = 1,
+    hot_side: str = "right",
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, safe for hot keys.
 
-    The right side's rows of a hot key are spread over ``buckets`` salt
-    values (a hash of the whole row, so retries place rows identically);
-    the left rows of that key are repeated once per salt.  Other keys join
-    on salt 0.  A repeated left row that meets no right row is dropped:
-    a hot key has right rows, so each left row still meets all of them
-    exactly once.  Returns all columns of both sides plus nothing else.
+    Keys are hot on ``hot_side`` (see :func:`hot_keys`).  That side's rows
+    of a hot key are spread over ``buckets`` salt values -- a hash of the
+    whole row, so a retried task places rows identically -- and the other
+    side's rows of that key are repeated once per salt.  Other keys join on
+    salt 0.  With the left side salted every left row meets its key's right
+    rows exactly once.  With the right side salted, a repeated left row
+    that meets no right row is dropped: a hot key has right rows, so each
+    left row still meets all of them once.  Returns the columns of both
+    sides.
     """
-    hot = F.broadcast(hot_keys(right, right_key, min_hot_rows).withColumn("_hot", F.lit(True)))
-    right_cols = right.columns
-    salted_right = (
-        right.join(hot, right[right_key] == hot["_hot_key"], "left")
+    if hot_side not in ("left", "right"):
+        raise ValueError("hot_side must be 'left' or 'right'")
+    salted, repeated = (right, left) if hot_side == "right" else (left, right)
+    salted_key, repeated_key = (right_key, left_key) if hot_side == "right" else (left_key, right_key)
+    hot = F.broadcast(hot_keys(salted, salted_key, min_hot_rows).withColumn("_hot", F.lit(True)))
+    salted_cols = salted.columns
+    spread = (
+        salted.join(hot, salted[salted_key] == hot["_hot_key"], "left")
         .withColumn(
             "_salt",
             F.when(
-                F.col("_hot"), F.pmod(F.xxhash64(*[right[c] for c in right_cols]), F.lit(buckets))
+                F.col("_hot"), F.pmod(F.xxhash64(*[salted[c] for c in salted_cols]), F.lit(buckets))
             ).otherwise(F.lit(0)).cast("int"),
         )
-        .select(*[right[c] for c in right_cols], F.col("_salt").alias("_rsalt"))
+        .select(*[salted[c] for c in salted_cols], "_salt")
     )
-    salted_left = (
-        left.join(hot, left[left_key] == hot["_hot_key"], "left")
+    copies = (
+        repeated.join(hot, repeated[repeated_key] == hot["_hot_key"], "left")
         .withColumn(
-            "_lsalt",
+            "_salt",
             F.explode(
                 F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
             ),
         )
-        .withColumn("_left_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+        .withColumn("_repeated_hot", F.coalesce(F.col("_hot"), F.lit(False)))
         .drop("_hot_key", "_hot")
     )
-    joined = salted_left.join(
-        salted_right,
-        (salted_left[left_key] == salted_right[right_key]) & (salted_left["_lsalt"] == salted_right["_rsalt"]),
-        "left",
-    )
-    kept = joined.where(~F.col("_left_hot") | F.col("_rsalt").isNotNull())
-    return kept.drop("_lsalt", "_left_hot", "_rsalt")
+    spread = spread.withColumnRenamed("_salt", "_spread_salt")
+    copies = copies.withColumnRenamed("_salt", "_copy_salt")
+    if hot_side == "left":
+        condition = (spread[left_key] == copies[right_key]) & (spread["_spread_salt"] == copies["_copy_salt"])
+        joined = spread.join(copies, condition, "left")
+        return joined.drop("_spread_salt", "_copy_salt", "_repeated_hot")
+    condition = (copies[left_key] == spread[right_key]) & (copies["_copy_salt"] == spread["_spread_salt"])
+    joined = copies.join(spread, condition, "left")
+    kept = joined.where(~F.col("_repeated_hot") | F.col("_spread_salt").isNotNull())
+    return kept.drop("_spread_salt", "_copy_salt", "_repeated_hot")

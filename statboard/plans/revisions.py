@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statboard.operators.joins import BROADCAST_ROWS, has_at_most
+from statboard.operators.joins import BROADCAST_ROWS, has_at_most, salted_left_join
 from statboard.plans.hockey import (
     AWARDS,
     CAREER_SQL,
@@ -125,12 +125,40 @@ def _apply_broadcast(lines: DataFrame, deciders: DataFrame, key: Sequence[str])
 
 
 def _apply_shuffled(lines: DataFrame, deciders: DataFrame, key: Sequence[str]) -> DataFrame:
-    left = lines.withColumn("_line", F.lit(True)).alias("l")
-    right = deciders.alias("r")
-    joined = left.join(right, _same_key(left, right, key), "full_outer")
-    joined = joined.where(F.col("r.op").isNull() | (F.col("r.op") != "delete"))
-    line_side = F.col("l._line").isNotNull()
-    return joined.select(*_merged(left, right, key, line_side))
+    """The merge with both sides shuffled on the line key.
+
+    The key travels as one struct column (struct equality treats null
+    fields as equal, as the merge requires).  Lines left-join their
+    deciding revision with hot keys salted, so a key repeated on a large
+    share of lines is spread over tasks; new lines come from an anti-join
+    of the deciders with the distinct line keys.
+    """
+    keyed_lines = lines.withColumn("_lkey", F.struct(*[F.col(k) for k in key]))
+    keyed_deciders = deciders.select(
+        F.struct(*[F.col(k) for k in key]).alias("_dkey"),
+        F.col("revision_id").alias("_rid"),
+        F.col("op").alias("_op"),
+        F.col("G").alias("_rG"),
+        F.col("A").alias("_rA"),
+    )
+    joined = salted_left_join(keyed_lines, keyed_deciders, "_lkey", "_dkey", hot_side="left")
+    kept = joined.where(F.col("_op").isNull() | (F.col("_op") != "delete"))
+    revised = F.col("_rid").isNotNull()
+    current = kept.select(
+        *[F.col(k) for k in key],
+        F.when(revised, F.col("_rG")).otherwise(F.col("G")).alias("G"),
+        F.when(revised, F.col("_rA")).otherwise(F.col("A")).alias("A"),
+        "GP",
+        "loaded_at",
+        F.col("_rid").alias("last_revision_id"),
+    )
+    existing = keyed_lines.select(F.col("_lkey").alias("_dkey")).distinct()
+    inserts = (
+        deciders.where(F.col("op") != "delete")
+        .withColumn("_dkey", F.struct(*[F.col(k) for k in key]))
+        .join(existing, "_dkey", "left_anti")
+    )
+    return current.unionByName(inserts.select(*_merged(None, inserts, key, F.lit(False))))
 
 
 def merge_revisions_into(

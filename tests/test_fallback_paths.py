@@ -19,7 +19,7 @@ def test_revision_merge_without_broadcast(spark, odd):
     revisions = read_source(spark, odd, REVISIONS)
     broadcast = apply_revisions(lines, revisions)
     shuffled = apply_revisions(lines, revisions, max_rows=0)
-    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert "_spread_salt" in shuffled._jdf.queryExecution().sparkPlan().toString()
     assert _sorted(broadcast) == _sorted(shuffled)
 
 
@@ -62,3 +62,16 @@ def test_hot_keys_are_bounded(spark, odd):
     lines = read_source(spark, odd, SCORING)
     hot = [r[0] for r in hot_keys(lines, "playerID", share=20).collect()]
     assert "ostrava00" in hot and len(hot) <= 20
+
+
+def test_salted_join_with_hot_left_side(spark, odd):
+    from pyspark.sql import functions as F
+
+    from statboard.operators.joins import salted_left_join
+
+    lines = read_source(spark, odd, SCORING).select("playerID", "year", "G")
+    totals = lines.groupBy(F.col("playerID").alias("_pid")).agg(F.count(F.lit(1)).alias("n"))
+    plain = lines.join(totals, lines["playerID"] == totals["_pid"], "left").select("playerID", "year", "G", "n")
+    for buckets in (1, 8):
+        salted = salted_left_join(lines, totals, "playerID", "_pid", buckets=buckets, hot_side="left")
+        assert _sorted(salted.select("playerID", "year", "G", "n")) == _sorted(plain)
