@@ -56,8 +56,14 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     wanted = [c for c in (columns or dim.columns) if c not in keys]
-    side, _ = broadcast_if_bounded(dim.select(*keys, *wanted), max_rows, dim_source)
-    return facts.join(side, keys, "left")
+    side, small = broadcast_if_bounded(dim.select(*keys, *wanted), max_rows, dim_source)
+    if small or len(keys) > 1:
+        return facts.join(side, keys, "left")
+    # Shuffled: keep facts with a null key from all landing on one task.
+    key = keys[0]
+    renamed = side.withColumnRenamed(key, "_dim_key_")
+    joined = left_join_spreading_nulls(facts, renamed, key, "_dim_key_")
+    return joined.select(key, *[c for c in facts.columns if c != key], *wanted)
 
 
 def attach(
@@ -112,8 +118,9 @@ def salted_left_join(
     salt 0.  With the left side salted every left row meets its key's right
     rows exactly once.  With the right side salted, a repeated left row
     that meets no right row is dropped: a hot key has right rows, so each
-    left row still meets all of them once.  Returns the columns of both
-    sides.
+    left row still meets all of them once.  Rows with a null key, which
+    can never match, are spread over the buckets too instead of all
+    hashing to one task.  Returns the columns of both sides.
     """
     if hot_side not in ("left", "right"):
         raise ValueError("hot_side must be 'left' or 'right'")
@@ -126,7 +133,8 @@ def salted_left_join(
         .withColumn(
             "_salt",
             F.when(
-                F.col("_hot"), F.pmod(F.xxhash64(*[salted[c] for c in salted_cols]), F.lit(buckets))
+                F.col("_hot") | salted[salted_key].isNull(),
+                F.pmod(F.xxhash64(*[salted[c] for c in salted_cols]), F.lit(buckets)),
             ).otherwise(F.lit(0)).cast("int"),
         )
         .select(*[salted[c] for c in salted_cols], "_salt")
@@ -136,7 +144,12 @@ def salted_left_join(
         .withColumn(
             "_salt",
             F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                .when(
+                    repeated[repeated_key].isNull(),
+                    F.array(F.pmod(F.xxhash64(*[repeated[c] for c in repeated.columns]), F.lit(buckets))),
+                )
+                .otherwise(F.array(F.lit(0)))
             ),
         )
         .withColumn("_repeated_hot", F.coalesce(F.col("_hot"), F.lit(False)))
@@ -152,3 +165,29 @@ def salted_left_join(
     joined = copies.join(spread, condition, "left")
     kept = joined.where(~F.col("_repeated_hot") | F.col("_spread_salt").isNotNull())
     return kept.drop("_spread_salt", "_copy_salt", "_repeated_hot")
+
+
+def left_join_spreading_nulls(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, null keys spread.
+
+    A null key never matches, yet a shuffle sends every such row to the one
+    task that owns the null hash.  Left rows with a null key get a salt
+    from a hash of the row, every other row salt 0, and the join matches on
+    (key, salt): matches are unchanged and the null-key rows pass through
+    on many tasks.  Returns the columns of both sides.
+    """
+    spread = left.withColumn(
+        "_lsalt",
+        F.when(
+            left[left_key].isNull(), F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(buckets))
+        ).otherwise(F.lit(0)).cast("int"),
+    )
+    keyed = right.withColumn("_rsalt", F.lit(0))
+    condition = (spread[left_key] == keyed[right_key]) & (spread["_lsalt"] == keyed["_rsalt"])
+    return spread.join(keyed, condition, "left").drop("_lsalt", "_rsalt")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import array_to_text, display_name, first_present, truncate
-from statboard.operators.joins import BROADCAST_ROWS, broadcast_if_bounded
+from statboard.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, left_join_spreading_nulls
 from statboard.operators.ranking import sort_ranked, top_k
 from statboard.operators.tables import count_by_key, one_per_key
 from statboard.plans.hockey import (
@@ -64,13 +64,12 @@ def occurrence_counts(occurrences: DataFrame, spec: LeaderboardSpec = HOCKEY) ->
     return count_by_key(occurrences.where(F.col(key).isNotNull()), key, spec.count_col)
 
 
-def _labels(dim: DataFrame, spec: LeaderboardSpec, max_rows: int) -> DataFrame:
+def _labels(dim: DataFrame, spec: LeaderboardSpec, max_rows: int) -> tuple[DataFrame, bool]:
     """One label per dimension key, marked for broadcast when proven small."""
     labels = label_per_key(dim, spec).select(
-        F.col(spec.dim_key).alias("_dim_key"), F.col(spec.dim_label).alias("_label")
+        F.col(spec.dim_key).alias("_label_key"), F.col(spec.dim_label).alias("_label")
     )
-    side, _ = broadcast_if_bounded(labels, max_rows, source=dim)
-    return side
+    return broadcast_if_bounded(labels, max_rows, source=dim)
 
 
 def fact_pairs(facts: DataFrame, spec: LeaderboardSpec = HOCKEY) -> DataFrame:
@@ -98,9 +97,15 @@ def fact_summaries(
 
     Facts are first reduced to (key, dimension key) pairs; only the pairs
     are given labels -- by broadcast when the labels are proven small, by
-    a shuffle join otherwise -- and regrouped per key.
+    a shuffle join otherwise, with null dimension keys spread over tasks --
+    and regrouped per key.
     """
-    named = fact_pairs(facts, spec).join(_labels(dim, spec, max_rows), "_dim_key", "left")
+    pairs = fact_pairs(facts, spec)
+    labels, small = _labels(dim, spec, max_rows)
+    if small:
+        named = pairs.join(labels, pairs["_dim_key"] == labels["_label_key"], "left")
+    else:
+        named = left_join_spreading_nulls(pairs, labels, "_dim_key", "_label_key")
     grouped = named.groupBy("_key").agg(F.sum("_sum").alias("total"), F.collect_set("_label").alias("_labels"))
     return grouped.select(
         F.col("_key").alias(spec.fact_key),
@@ -203,7 +208,7 @@ def aggregate_by_id_and_count(
     """
     people = resolve_entities(persons, spec)
     counts = occurrence_counts(occurrences, spec)
-    with_counts = people.join(counts, people["masterId"] == counts[spec.occurrence_key], "left")
+    with_counts = left_join_spreading_nulls(people, counts, "masterId", spec.occurrence_key)
     groups = with_counts.groupBy("masterId", spec.count_col).agg(
         F.min("userName").alias(spec.name_col), F.count(F.lit(1)).alias("_rows")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import display_name, first_present, strip_spaces
+from statboard.operators.joins import left_join_spreading_nulls
 from statboard.operators.tables import first_by_key
 from statboard.plans.hockey import AWARDS, HOCKEY, PEOPLE_SQL, PERSONS, read_source
 from statboard.plans.leaderboard import occurrence_counts, resolve_entities
@@ -61,12 +62,13 @@ def first_by_key_at(spark: SparkSession, folder: str) -> DataFrame:
 def people_with_award_counts(persons: DataFrame, awards: DataFrame) -> DataFrame:
     """Each person row with the award count of its resolved id (null if none).
 
-    Awards are counted per player first, so the join is one-to-one per row.
+    Awards are counted per player first, so the join is one-to-one per row;
+    rows without an id are spread over tasks rather than sent to one.
     """
     people = resolve_entities(persons)
     counts = occurrence_counts(awards, HOCKEY)
-    return people.join(counts, people["masterId"] == counts["playerID"], "left").select(
-        people["masterId"], people["userName"], counts["Awards"]
+    return left_join_spreading_nulls(people, counts, "masterId", "playerID").select(
+        "masterId", "userName", "Awards"
     )
 
 

@@ -75,3 +75,17 @@ def test_salted_join_with_hot_left_side(spark, odd):
     for buckets in (1, 8):
         salted = salted_left_join(lines, totals, "playerID", "_pid", buckets=buckets, hot_side="left")
         assert _sorted(salted.select("playerID", "year", "G", "n")) == _sorted(plain)
+
+
+def test_left_join_spreading_nulls_equals_plain_left_join(spark, odd):
+    from statboard.operators.joins import left_join_spreading_nulls
+    from statboard.plans.hockey import AWARDS, PERSONS
+    from statboard.plans.leaderboard import occurrence_counts, resolve_entities
+
+    people = resolve_entities(read_source(spark, odd, PERSONS))
+    counts = occurrence_counts(read_source(spark, odd, AWARDS))
+    plain = people.join(counts, people["masterId"] == counts["playerID"], "left")
+    spread = left_join_spreading_nulls(people, counts, "masterId", "playerID")
+    assert spread.columns == plain.columns
+    assert people.where("masterId IS NULL").count() > 0
+    assert _sorted(spread) == _sorted(plain)
