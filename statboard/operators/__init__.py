@@ -6,10 +6,10 @@ settings alone and never collect data to the driver.
 
 from statboard.operators.components import connected_components
 from statboard.operators.joins import (
-    attach,
     broadcast_if_bounded,
     has_at_most,
     hot_keys,
+    left_join_spreading_nulls,
     lookup,
     salted_left_join,
 )
@@ -25,7 +25,6 @@ from statboard.operators.tables import (
 )
 
 __all__ = [
-    "attach",
     "broadcast_if_bounded",
     "connected_components",
     "count_by_key",
@@ -33,6 +32,7 @@ __all__ = [
     "first_by_key",
     "has_at_most",
     "hot_keys",
+    "left_join_spreading_nulls",
     "lookup",
     "one_per_key",
     "ranking_order",

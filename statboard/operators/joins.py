@@ -1,15 +1,20 @@
-"""Joins, with broadcasting only behind a checked size.
-
-A side is broadcast only after a bounded count proves it has at most
-``max_rows`` rows; otherwise the join is left to Spark's shuffle joins (and
-adaptive execution, which also splits skewed partitions).
+"""Joins that stay balanced at any scale.
+
+* A side is broadcast only after a bounded count proves it has at most
+  ``max_rows`` rows; otherwise Spark shuffles both sides.
+* Keys holding a large share of one side's rows are found with a
+  partially aggregated count and salted over several tasks
+  (:func:`salted_left_join`).
+* Rows of the preserved side whose key is null, which can never match,
+  are spread over tasks instead of all hashing to one
+  (:func:`left_join_spreading_nulls`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a lookup side may have and still be broadcast to every task.
@@ -66,21 +71,6 @@ def lookup(
     return joined.select(key, *[c for c in facts.columns if c != key], *wanted)
 
 
-def attach(
-    left: DataFrame,
-    right: DataFrame,
-    condition: Column,
-    columns: Sequence[Column],
-    how: str = "left",
-) -> DataFrame:
-    """Join ``right`` onto ``left`` by ``condition``, keeping all of ``left``.
-
-    Both sides are usually aggregates keyed on the join key, so Spark finds
-    them already partitioned alike and joins without another shuffle.
-    """
-    return left.join(right, condition, how).select(*columns)
-
-
 # A key is hot when it holds more than 1/HOT_KEY_SHARE of all rows, so at
 # most HOT_KEY_SHARE keys are ever hot and their table is safe to broadcast.
 HOT_KEY_SHARE = 1000
