@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from statboard.functions.columns import array_to_text, display_name, first_present, truncate
 from statboard.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, left_join_spreading_nulls
 from statboard.operators.ranking import sort_ranked, top_k
-from statboard.operators.tables import count_by_key, one_per_key
+from statboard.operators.tables import count_by_key, one_per_key, summarize
 from statboard.plans.hockey import (
     ASSISTS,
     AWARDS,
@@ -106,7 +106,7 @@ def fact_summaries(
         named = pairs.join(labels, pairs["_dim_key"] == labels["_label_key"], "left")
     else:
         named = left_join_spreading_nulls(pairs, labels, "_dim_key", "_label_key")
-    grouped = named.groupBy("_key").agg(F.sum("_sum").alias("total"), F.collect_set("_label").alias("_labels"))
+    grouped = summarize(named, "_key", {"total": F.sum("_sum"), "_labels": F.collect_set("_label")})
     return grouped.select(
         F.col("_key").alias(spec.fact_key),
         "total",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from statboard.functions.columns import first_present, goal_value, strip_spaces, to_integer, to_number
 from statboard.operators.joins import lookup, salted_left_join
-from statboard.operators.tables import distinct_rows
+from statboard.operators.tables import distinct_rows, sum_by_key
 from statboard.sources.scratch import shared_folder
 from statboard.plans.hockey import (
     GOAL_VALUE_SQL,
@@ -47,7 +47,7 @@ def to_integer_at(spark: SparkSession, folder: str) -> DataFrame:
 def sum_by_key_at(spark: SparkSession, folder: str) -> DataFrame:
     """Total readable goals per player id (null id one group)."""
     scoring = read_source(spark, folder, SCORING)
-    return scoring.groupBy("playerID").agg(F.sum(goal_value("G")).alias("total"))
+    return sum_by_key(scoring, "playerID", goal_value("G"), "total")
 
 
 def lines_with_team_names(scoring: DataFrame, teams: DataFrame) -> DataFrame:

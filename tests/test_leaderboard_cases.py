@@ -238,3 +238,13 @@ def test_team_name_without_an_order_is_the_lowest_name(spark):
     unordered = label_per_key(teams_df, LeaderboardSpec(dim_order=None))
     assert dict(rows(unordered))["tmId2"] == "Team Name2"
     assert dict(rows(label_per_key(teams_df, HOCKEY)))["tmId2"] == "Zed"
+
+
+def test_set_by_key_gives_sorted_distinct_values(spark):
+    from statboard.operators.tables import set_by_key
+
+    df = spark.createDataFrame(
+        [("a", "y"), ("a", "x"), ("a", "y"), ("a", None), ("b", None), (None, "z")], "k string, v string"
+    )
+    got = dict(rows(set_by_key(df, "k", "v")))
+    assert got == {"a": ["x", "y"], "b": [], None: ["z"]}
