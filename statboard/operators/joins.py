@@ -137,7 +137,9 @@ def salted_left_join(
                 F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
                 .when(
                     repeated[repeated_key].isNull(),
-                    F.array(F.pmod(F.xxhash64(*[repeated[c] for c in repeated.columns]), F.lit(buckets))),
+                    F.array(
+                        F.pmod(F.xxhash64(*[repeated[c] for c in repeated.columns]), F.lit(buckets)).cast("int")
+                    ),
                 )
                 .otherwise(F.array(F.lit(0)))
             ),
