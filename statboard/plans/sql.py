@@ -87,7 +87,15 @@ def leaderboard_steps(broadcast_names: bool, k: int = 10) -> list[tuple[str, str
         (
             "player_totals",
             f"SELECT {hint}p.playerID, sum(p.total) AS total, array_sort(collect_set(t.name)) AS Teams "
-            "FROM {player_pairs} p LEFT JOIN {team_names} t ON p.tmID = t.tmID GROUP BY p.playerID",
+            "FROM {player_pairs} p LEFT JOIN {team_names} t ON p.tmID = t.tmID GROUP BY p.playerID"
+            if broadcast_names
+            # Shuffled: pairs with a null team id never match; salt them over
+            # tasks instead of sending them all to the one owning the null hash.
+            else "SELECT p.playerID, sum(p.total) AS total, array_sort(collect_set(t.name)) AS Teams "
+            "FROM (SELECT *, CASE WHEN tmID IS NULL THEN CAST(pmod(xxhash64(playerID), 32) AS INT) "
+            "ELSE 0 END AS salt FROM {player_pairs}) p "
+            "LEFT JOIN (SELECT *, 0 AS salt FROM {team_names}) t ON p.tmID = t.tmID AND p.salt = t.salt "
+            "GROUP BY p.playerID",
         ),
         (
             "person_groups",

@@ -89,3 +89,19 @@ def test_left_join_spreading_nulls_equals_plain_left_join(spark, odd):
     assert spread.columns == plain.columns
     assert people.where("masterId IS NULL").count() > 0
     assert _sorted(spread) == _sorted(plain)
+
+
+def test_sql_route_without_broadcast(spark, odd):
+    from statboard.plans.hockey import AWARDS, PERSONS
+    from statboard.plans.leaderboard import leaderboard
+    from statboard.plans.sql import leaderboard_sql
+
+    persons = read_source(spark, odd, PERSONS)
+    scoring = read_source(spark, odd, SCORING)
+    teams = read_source(spark, odd, TEAM_SEASONS)
+    awards = read_source(spark, odd, AWARDS)
+    shuffled = leaderboard_sql(spark, persons, scoring, teams, awards, max_rows=0)
+    assert "BROADCAST" not in str(shuffled._jdf.queryExecution().logical())
+    assert [tuple(r) for r in shuffled.collect()] == [
+        tuple(r) for r in leaderboard(persons, scoring, teams, awards).collect()
+    ]
