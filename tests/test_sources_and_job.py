@@ -141,3 +141,13 @@ def test_job_config_defaults(spark):
     assert (bare.product.format, bare.product.options) == ("csv", {"header": True})
     upper = parse_config({"source": sources, "product": {"final_df": {"path": "o", "format": "CSV"}}}, "SQL")
     assert (upper.product.format, upper.product.options, upper.route) == ("csv", {}, "sql")
+
+
+def test_partitioned_write_round_trips(spark):
+    df = spark.createDataFrame([(2000, "a", 1), (2000, "b", 2), (2001, "a", 3)], "year int, k string, v int")
+    path = shared_folder(spark, "partitioned")
+    write_table(df, path, partition_by=["year"])
+    folders = sorted(f for f in os.listdir(path.replace("file:", "")) if f.startswith("year="))
+    assert folders == ["year=2000", "year=2001"]
+    back = spark.read.parquet(path).select("year", "k", "v")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
