@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statboard.functions.columns import goal_value, truncate
 from statboard.operators.joins import broadcast_if_bounded
-from statboard.operators.ranking import ranking_order, top_k
+from statboard.operators.ranking import top_k
 from statboard.plans.hockey import HOCKEY
 from statboard.plans.leaderboard import label_per_key, occurrence_counts, resolve_entities
 from statboard.sources.files import write_table
@@ -69,7 +69,7 @@ def board_from_totals(totals: DataFrame, fixed: DataFrame, names: DataFrame, k:
     regrouped = named.groupBy("masterId", "Name", "Awards", "Goals").agg(
         F.array_sort(F.collect_set("team_name")).alias("Teams")
     )
-    return regrouped.orderBy(*ranking_order("Goals", ["masterId"])).select("Name", "Awards", "Goals", "Teams")
+    return top_k(regrouped, "Goals", k, tie_break=["masterId"]).select("Name", "Awards", "Goals", "Teams")
 
 
 def start_streaming_leaderboard(
