@@ -79,7 +79,9 @@ def apply_revisions(
     """
     deciders = deciding_revisions(revisions, key)
     if has_at_most(revisions, max_rows):
-        return _apply_broadcast(lines, deciders, key)
+        # Proven small: saved once so the three uses below do not each
+        # aggregate the revisions again.
+        return _apply_broadcast(lines, deciders.checkpoint(), key)
     return _apply_shuffled(lines, deciders, key)
 
 
