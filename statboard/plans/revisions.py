@@ -75,12 +75,14 @@ def apply_revisions(
     deciding revisions, one per key, are fewer still) the deciders are
     broadcast into the scan of the lines, and a second, key-only scan finds
     the revisions that insert new lines; no stat line is shuffled.
-    Otherwise both sides are shuffled once into a full outer join on the key.
+    Otherwise the lines left-join their deciding revision on the shuffled
+    key, with hot keys salted, and new lines come from an anti-join of the
+    deciders with the distinct line keys (see :func:`_apply_shuffled`).
     """
     deciders = deciding_revisions(revisions, key)
     if has_at_most(revisions, max_rows):
-        # Proven small: saved once so the three uses below do not each
-        # aggregate the revisions again.
+        # Proven small: saved once so its three uses in the broadcast merge
+        # do not each aggregate the revisions again.
         return _apply_broadcast(lines, deciders.checkpoint(), key)
     return _apply_shuffled(lines, deciders, key)
 
