@@ -4,11 +4,12 @@ The leaderboard answers: who are the ``k`` people with the highest career
 total, how many awards did each win, and for which teams did each play?
 
 The plan aggregates before it joins.  Stat lines are reduced to one row per
-player in a single shuffle (partial aggregation on the map side keeps a hot
-player cheap), people to one row per resolved id, awards to one count per
-player.  The three summaries are all partitioned by the id, so joining them
-needs no further shuffle, and the top ``k`` is a take-ordered step rather
-than a global sort.
+(player, team) by a hash aggregate (partial aggregation on the map side
+keeps a hot player cheap), given team names, and regrouped to one row per
+player; people are reduced to one row per resolved id and awards to one
+count per player.  The three summaries are all partitioned by the id, so
+joining them needs no further shuffle, and the top ``k`` is a take-ordered
+step rather than a global sort.
 
 Semantics:
 
