@@ -105,3 +105,18 @@ def test_sql_route_without_broadcast(spark, odd):
     assert [tuple(r) for r in shuffled.collect()] == [
         tuple(r) for r in leaderboard(persons, scoring, teams, awards).collect()
     ]
+
+
+def test_size_proofs_on_made_up_rows(spark):
+    from statboard.operators.joins import broadcast_if_bounded, has_at_most, hot_keys
+
+    df = spark.range(100).selectExpr("CAST(id % 7 AS STRING) AS k")
+    assert has_at_most(df, 100) and not has_at_most(df, 99)
+    small = df.distinct()
+    _, proven = broadcast_if_bounded(small, 7, source=df)
+    assert proven
+    _, proven = broadcast_if_bounded(small, 6, source=df)
+    assert not proven
+    # 100 rows over keys 0..6 (15 or 14 each), plus 60 copies of one key: only it is hot.
+    skewed = df.unionByName(spark.range(60).selectExpr("'hot' AS k"))
+    assert [r[0] for r in hot_keys(skewed, "k", share=4).collect()] == ["hot"]
