@@ -1,34 +1,50 @@
-"""Connected components of a bipartite graph, as iterative Spark joins.
-
-Members (say players) are linked through groups (say team seasons) they
-share.  Every member starts labelled with its own id; each round a group
-takes the lowest label of its members and each member the lowest label of
-its groups.  When no label drops, each member's label is the lowest id of
-its component.
-
-The edges are partitioned by member once and checkpointed, and every label
-table keeps that partitioning, so a round shuffles only the per-group
-minimum -- one row per group and task after partial aggregation -- and
-broadcasts it back when it is proven small.  Each round's labels are
-persisted (memory, spilling to disk) and, every few rounds, checkpointed
-to the shared checkpoint folder: that cuts the lineage, so a lost
-executor's work is recomputed from at most a few rounds back.
+"""Connected components of large graphs, as iterative Spark joins.
+
+The graph is kept as one table of edges from a larger id to a smaller one.
+Each round hangs every vertex's neighbours under the smallest vertex it
+knows, first for the larger neighbours and then for the smaller ones (the
+"large star, small star" method of Kiveris et al., 2014).  Paths shorten by
+a constant factor a round, so the number of rounds grows with the logarithm
+of the longest path, and the table never holds more edges than the input.
+When a round changes nothing, every vertex points at the smallest id of its
+component.
+
+Minima are partially aggregated before they are shuffled, and they are
+joined back with plain joins, whose hot keys adaptive execution can split.
+Every round ends in a checkpoint in the shared folder: that cuts the
+lineage, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statboard.operators.joins import BROADCAST_ROWS, has_at_most
 
-# Rounds between checkpoints of the labels.
-CHECKPOINT_EVERY = 4
-# Salt buckets used to spread a giant component over tasks when sizes are joined back.
-SIZE_SALTS = 32
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Components of the graph whose undirected edges are ``links``.
+
+    Returns ``(node, component)`` for every id that has a link to another
+    one; ``component`` is the smallest id that can be reached.  Repeated
+    links, loops and links with a null end are allowed and add nothing.
+    """
+    edges = (
+        links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("hi") > F.col("lo")))
+        .distinct()
+        .checkpoint()
+    )
+    before = _fingerprint(edges)
+    while before[0]:
+        edges = _under_smaller(_under_larger(edges)).checkpoint()
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
 
 
 def connected_components(
@@ -36,152 +52,56 @@ def connected_components(
     member: str,
     group: Sequence[str],
     members: DataFrame | None = None,
-    max_rounds: int = 10_000,
-    max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Label every member with the lowest member id of its component.
 
-    ``edges`` has one row per (member, group...) link (repeats allowed);
-    ``members`` optionally adds members without links, who stay alone.
-    Returns ``(member, component, size)``.
-
-    When the distinct groups are proven few, the work moves to the small
-    graph of groups (:func:`_components_via_groups`); otherwise labels
-    propagate over members (:func:`_components_by_members`).
+    ``edges`` has one row per (member, group...) link (repeats allowed):
+    members that share a group are connected.  Linking each member to the
+    lowest member of its group keeps that connectivity with one edge a
+    link.  ``members`` optionally adds members without links, who stay
+    alone.  Returns ``(member, component, size)``.
     """
-    links = (
-        edges.select(member, *group)
-        .where(F.col(member).isNotNull())
-        .where(_all_present(group))
-        .distinct()
+    present = edges.select(member, *group).where(_all_present([member, *group]))
+    links = present.distinct().checkpoint()
+    lowest = links.groupBy(*group).agg(F.min(member).alias("_lowest"))
+    labels = linked_components(links.join(lowest, list(group)), member, "_lowest")
+    everyone = links.select(member)
+    if members is not None:
+        everyone = everyone.unionByName(members.select(member).where(F.col(member).isNotNull()))
+    labelled = (
+        everyone.distinct()
+        .join(labels.withColumnRenamed("node", member), member, "left")
+        .select(member, F.coalesce("component", member).alias("component"))
+        .checkpoint()
     )
-    if has_at_most(links.select(*group).distinct(), max_broadcast_rows):
-        return _components_via_groups(links, member, list(group), members, max_rounds)
-    return _components_by_members(links, member, list(group), members, max_rounds, max_broadcast_rows)
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select(member, "component", "size")
 
 
-def _components_via_groups(
-    links: DataFrame,
-    member: str,
-    group: list[str],
-    members: DataFrame | None,
-    max_rounds: int,
-) -> DataFrame:
-    """Components when groups are few: solve the group graph, map back.
-
-    Each member links all its groups to its lowest group (a star, which
-    keeps connectivity), so the group graph has at most one edge per link
-    and, after ``distinct``, at most one per pair of groups.  Labels
-    propagate over that small graph; members then take their lowest
-    group's label, and each component's lowest member and size come from
-    partially aggregated counts broadcast back -- there are no more
-    components than groups.  A component holding most members is just one
-    entry of the broadcast table, so it never lands on one task.
-    """
-    gkey = F.struct(*[F.col(g) for g in group])
-    keyed = links.select(member, gkey.alias("_g"))
-    by_member = Window.partitionBy(member)
-    # Saved once: both the group graph and each member's home group read it.
-    stars = _materialize(keyed.withColumn("_home", F.min("_g").over(by_member)), checkpoint=True)
-    home = stars.where(F.col("_g") == F.col("_home")).select(member, "_home")
-    pairs = stars.select(F.col("_g").alias("_a"), F.col("_home").alias("_b"))
-    graph = _materialize(
-        pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).distinct(),
-        checkpoint=True,
+def _under_larger(edges: DataFrame) -> DataFrame:
+    """Hang each vertex's larger neighbours under the smallest vertex it knows."""
+    known = edges.select(F.col("hi").alias("v"), F.col("lo").alias("w")).unionByName(
+        edges.select(F.col("lo").alias("v"), F.col("lo").alias("w"))
     )
-    labels = _materialize(graph.select("_a").distinct().select("_a", F.col("_a").alias("_label")), True)
-
-    def step(current: DataFrame) -> DataFrame:
-        offered = (
-            graph.join(F.broadcast(current.select(F.col("_a").alias("_b"), "_label")), "_b")
-            .groupBy("_a")
-            .agg(F.min("_label").alias("_offer"))
-        )
-        return current.join(F.broadcast(offered), "_a", "left").select(
-            "_a",
-            F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
-            (F.col("_offer") < F.col("_label")).alias("_changed"),
-        )
-
-    labels = _propagate(labels, step, max_rounds).select("_a", "_label")
-    group_labels = F.broadcast(labels.select(F.col("_a").alias("_home"), "_label"))
-    placed = home.join(group_labels, "_home").select(member, "_label")
-    summary = F.broadcast(
-        placed.groupBy("_label").agg(F.min(member).alias("component"), F.count(F.lit(1)).alias("size"))
-    )
-    linked = placed.join(summary, "_label").select(member, "component", "size")
-    if members is None:
-        return linked
-    alone = (
-        members.select(member)
-        .where(F.col(member).isNotNull())
+    least = known.groupBy("v").agg(F.min("w").alias("m"))
+    return edges.join(least, F.col("lo") == F.col("v")).select("hi", F.col("m").alias("lo")).distinct()
+
+
+def _under_smaller(edges: DataFrame) -> DataFrame:
+    """Hang each vertex and its smaller neighbours under the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "v")
+    moved = edges.join(least, F.col("hi") == F.col("v")).where(F.col("lo") != F.col("m"))
+    return (
+        least.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        .unionByName(moved.select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
         .distinct()
-        .join(placed.select(member), member, "left_anti")
-        .select(member, F.col(member).alias("component"), F.lit(1).cast("bigint").alias("size"))
     )
-    return linked.unionByName(alone)
 
 
-def _components_by_members(
-    links: DataFrame,
-    member: str,
-    group: list[str],
-    members: DataFrame | None,
-    max_rounds: int,
-    max_broadcast_rows: int,
-) -> DataFrame:
-    """Components by propagating labels over members, for many groups."""
-    spark = links.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _materialize(links.repartition(partitions, member), checkpoint=True)
-    everyone = links.select(member)
-    if members is not None:
-        everyone = everyone.unionByName(members.select(member).where(F.col(member).isNotNull()))
-    labels = _materialize(
-        everyone.distinct().repartition(partitions, member).select(member, F.col(member).alias("label")),
-        checkpoint=True,
-    )
-    groups_are_few = has_at_most(links.select(*group).distinct(), max_broadcast_rows)
-
-    def step(current: DataFrame) -> DataFrame:
-        group_min = links.join(current, member).groupBy(*group).agg(F.min("label").alias("_group_label"))
-        if groups_are_few:
-            group_min = F.broadcast(group_min)
-        candidates = links.join(group_min, list(group)).groupBy(member).agg(
-            F.min("_group_label").alias("_candidate")
-        )
-        return current.join(candidates, member, "left").select(
-            member,
-            F.least("label", F.coalesce("_candidate", "label")).alias("label"),
-            (F.col("_candidate") < F.col("label")).alias("_changed"),
-        )
-
-    labels = _propagate(labels, step, max_rounds).select(member, "label")
-    return _with_sizes(labels, member)
-
-
-def _propagate(labels: DataFrame, step, max_rounds: int) -> DataFrame:
-    """Apply ``step`` until no row reports ``_changed``; return the last labels.
-
-    Each round's result is persisted, so counting the changes and feeding
-    the next round compute it once; every ``CHECKPOINT_EVERY`` rounds, and
-    at the end, it is checkpointed to the shared folder and the persisted
-    copies are released.
-    """
-    persisted: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
-        current = step(labels).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(current)
-        changed = current.where(F.col("_changed")).count()
-        if round_no % CHECKPOINT_EVERY == 0 or changed == 0:
-            current = current.checkpoint()
-            for df in persisted:
-                df.unpersist()
-            persisted = []
-        labels = current.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
+    """Row count and order-free hash of the edges, to see whether a round changed them."""
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+    return row[0], row[1]
 
 
 def _all_present(cols: Sequence[str]) -> Column:
@@ -189,33 +109,3 @@ def _all_present(cols: Sequence[str]) -> Column:
     for c in cols:
         condition = condition & F.col(c).isNotNull()
     return condition
-
-
-def _materialize(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Compute ``df`` once, keeping its partitioning; checkpoint it if asked.
-
-    Persisting first means the checkpoint writes the cached rows instead of
-    computing them a second time.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    if not checkpoint:
-        return df
-    saved = df.checkpoint()
-    df.unpersist()
-    return saved
-
-
-def _with_sizes(labels: DataFrame, member: str) -> DataFrame:
-    """Attach each component's size.
-
-    Sizes are counted with partial aggregation; joining them back salts
-    the component key, so a component holding most members is spread over
-    ``SIZE_SALTS`` tasks instead of landing on one.
-    """
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    salted_sizes = sizes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SIZE_SALTS - 1))))
-    salted = labels.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SIZE_SALTS)).cast("int"))
-    return salted.join(salted_sizes, ["label", "_salt"]).select(
-        member, F.col("label").alias("component"), "size"
-    )
