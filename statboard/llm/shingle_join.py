@@ -11,20 +11,18 @@ non-empty fragment is hashed whole and joined by that hash.  A passage that
 thousands of documents share makes no candidates, because a document's own
 text falls into the same fragments.
 
-Counting.  For each candidate pair the shared shingles are counted fragment
-by fragment, in separate rows, and summed per pair; the sum decides exactly.
-
-Documents with equal sets are collapsed to one representative first.  Of
-the documents that share a fragment, each is compared with the smallest one
-only; just those that turn out unlike it are compared with the others, and
-only where the links so far leave them apart.  So a large group of copies
-needs about as many comparisons as it has members, and no link that would
-join two classes is missed.
+Counting.  Documents that share a fragment form a family under the smallest
+of them.  The shingles of a family are compared fragment by fragment of the
+global order: each fragment gives partial overlaps, and their sum per pair
+decides exactly.  A large family is cut into blocks, and every two blocks
+are compared by one task, so no task holds more than two of them.  A task
+returns a spanning forest of the links it finds, never the pairs.
+
+Documents with equal sets are collapsed to one representative first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 from itertools import count
 
@@ -32,14 +30,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from statboard.llm.graphs import spanning_labels
 from statboard.llm.texts import map_texts, mixed, run_hashes, table_at, word_hashes
 from statboard.operators.components import linked_components
+from statboard.operators.joins import broadcast_if_bounded
 
 #: Each size level reaches this many times the size of the one below.
 LEVEL = 1.5
-#: Fragments in which the shared shingles of a candidate pair are counted.
-COUNTED_FRAGMENTS = 4
+#: Documents in a block of a large family.
+BLOCK = 256
+#: Distinct shingles in a fragment when overlaps are counted.
+COUNTED = 4096
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -99,21 +102,50 @@ def fragment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _shared_counts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles they share, counted per fragment and summed."""
-    left = parts.select(F.col("doc").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = parts.select(F.col("doc").alias("b"), "fragment", F.col("part").alias("part_b"))
-    met = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "part_a", "part_b")
+def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the pairs of sets that are similar enough.
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, *sides = batch.columns
-            sets = ([np.frombuffer(x, np.uint64) for x in side.to_pylist()] for side in sides)
-            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)]
-            yield pa.RecordBatch.from_arrays([a, b, pa.array(shared, pa.int64())], names=["a", "b", "shared"])
+    Partial overlaps are counted for one fragment of the shingle order at a
+    time, and summed per pair.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles that only one set has add to no overlap; the others are numbered in order.
+    common = uses > 1
+    column = (np.cumsum(common) - 1)[place]
+    owner, column = owner[common[place]], column[common[place]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), COUNTED):
+        part = slice(*np.searchsorted(column, (start, start + COUNTED)))
+        held = np.zeros((len(sets), COUNTED), np.float32)
+        held[owner[part], column[part] - start] = 1
+        shared += held @ held.T
+    similar = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+    return np.nonzero(np.triu(similar, 1))
+
+
+def _links(families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each family (first, doc, shingles)."""
+    blocks = families.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    placed = families.join(blocks, "first").withColumn("own", own)
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
+    tiles = placed.select("first", "doc", "shingles", "own", F.explode(others).alias("other")).select(
+        "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "shingles"
+    )
+    schema = StructType([StructField("a", families.schema["doc"].dataType), StructField("b", families.schema["doc"].dataType)])
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc")
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        label = spanning_labels(len(sets), *similar_pairs(sets, percent))
+        linked = np.flatnonzero(label != np.arange(len(sets)))
+        return pa.table([table["doc"].take(linked), table["doc"].take(label[linked])], names=["a", "b"])
 
-    schema = met.select("a", "b", F.lit(0).cast("bigint").alias("shared")).schema
-    return met.mapInArrow(overlap, schema).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return tiles.groupBy("first", "i", "j").applyInArrow(compare, schema)
 
 
 def near_duplicate_classes(
@@ -125,10 +157,9 @@ def near_duplicate_classes(
     have a Jaccard similarity of ``percent`` in a hundred or more.  Returns
     one row per document: the id, ``n_shingles`` and ``component_id``, the
     smallest id that links lead to.  Null and empty texts have no shingles
-    and no links.  Rows without an id are returned as their own class of
-    null; rows that repeat an id are given the class of one of them.
+    and no links.  A row without an id gets the class of an equal text that
+    has one, else null; rows that repeat an id count as one document.
     """
-
     if not 70 <= percent <= 100:
         raise ValueError("percent must be from 70 to 100: less similar sets need not share a fragment")
 
@@ -150,8 +181,10 @@ def near_duplicate_classes(
         sets = [shingle_set(t, words) for t in texts]
         return [[fragment_hashes(s, percent) if len(s) else None for s in sets]]
 
+    # One of each set of equal documents goes on; the others are few, or they are joined away.
     texts = docs.select(id_col, text_col)
-    distinct = texts.join(same.select(F.col("rep").alias(id_col)), id_col, "left_semi")
+    copies = described.join(same.select(F.col("rep").alias("doc")), "doc", "left_anti").select(F.col("doc").alias(id_col))
+    distinct = texts.join(broadcast_if_bounded(copies.checkpoint())[0], id_col, "left_anti")
     # Dealt out by hash once, for the grouping and for the join.  A document puts one row into a
     # group and very many into the table, so no group is a large part of it.
     hashed = (
@@ -160,50 +193,13 @@ def near_duplicate_classes(
         .repartition("hash")
     )
     shared = hashed.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    meeting = hashed.join(shared.select("hash", "first"), "hash").checkpoint()
-
-    # The shingles of the documents that have a candidate, in separate fragments of the global order.
-    wanted = meeting.select(F.col("doc").alias(id_col)).distinct()
-    cut = [np.uint64(i * 2**64 // COUNTED_FRAGMENTS) for i in range(1, COUNTED_FRAGMENTS)]
+    families = hashed.join(shared, "hash").select("first", "doc").distinct().checkpoint()
 
-    def parts_of(texts: list[bytes | None]):
-        sets = [shingle_set(t, words) for t in texts]
-        return [[[p.tobytes() for p in np.split(s, np.searchsorted(s, cut))] for s in sets]]
-
-    compared = texts.join(wanted, id_col, "left_semi")
-    parts = (
-        map_texts(compared, [id_col], text_col, "parts array<binary>", parts_of)
-        .select(F.col(id_col).alias("doc"), F.posexplode("parts").alias("fragment", "part"))
-        .dropDuplicates(["doc", "fragment"])
-        .checkpoint()
-    )
-    sizes = same.select(F.col("rep").alias("doc"), "n_shingles")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        counted = _shared_counts(pairs, parts)
-        for side in ("a", "b"):
-            counted = counted.join(sizes.select(F.col("doc").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-        return counted.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
-
-    with_first = meeting.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct()
-    links = linked(with_first).checkpoint()
-    near = linked_components(links, "a", "b").withColumnRenamed("node", "doc")
-
-    # Those unlike the first of their fragment, against the others there that no links lead to.
-    placed = meeting.join(near, "doc", "left").select("hash", "first", "doc", F.coalesce("component", "doc").alias("component"))
-    unlike = (
-        placed.where("doc > first")
-        .join(links.select(F.col("a").alias("first"), F.col("b").alias("doc")), ["first", "doc"], "left_anti")
-        .select("hash", F.col("doc").alias("other"), F.col("component").alias("apart"))
-    )
-    rest = (
-        placed.where("doc > first")
-        .join(unlike, "hash")
-        .where("component <> apart")
-        .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b"))
-        .distinct()
-    )
-    links = links.unionByName(linked(rest))
+    wanted = families.select(F.col("doc").alias(id_col)).distinct().checkpoint()
+    compared = texts.join(broadcast_if_bounded(wanted)[0], id_col, "left_semi")
+    sets = map_texts(compared, [id_col], text_col, "shingles binary", lambda found: [[shingle_set(t, words).tobytes() for t in found]])
+    sets = sets.withColumnRenamed(id_col, "doc").dropDuplicates(["doc"])
+    links = _links(families.join(sets, "doc"), percent).checkpoint()
     classes = linked_components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     classes = same.join(classes, "rep", "left").select("set_key", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     return described.join(classes, ["set_key", "n_shingles"], "left").select(

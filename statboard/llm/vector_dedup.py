@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statboard.llm.graphs import spanning_labels
 from statboard.llm.texts import table_at
 from statboard.operators.components import linked_components
 
@@ -82,21 +83,6 @@ class Quantiser:
         return np.sqrt(total)
 
 
-def spanning_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest node that links lead to, for each of n nodes with links a-b."""
-    label = np.arange(n)
-    while True:
-        new = label.copy()
-        low = np.minimum(label[a], label[b])
-        for side in (a, b):
-            np.minimum.at(new, side, low)
-            np.minimum.at(new, label[side], low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def link_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9, probes: int = PROBES
 ) -> DataFrame:
