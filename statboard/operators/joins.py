@@ -24,10 +24,9 @@ BROADCAST_ROWS = 200_000
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
-    Runs a job that stops after ``max_rows + 1`` rows, so the check costs
-    little even when the answer is no.
+    Counts them all: every task sends one number, whatever the answer is.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(
