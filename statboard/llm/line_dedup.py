@@ -69,7 +69,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Places are ordered by id, then by line.
     """
     found = _fingerprints(docs, id_col, text_col).checkpoint()
-    repeated = found.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("g")
+    repeated = found.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("g").checkpoint()
     places = found.join(repeated, "g")
     # The fingerprint alone, and with one more neighbour each time to the left and to the right.
     around = [F.struct(F.xxhash64("g").alias("key"), F.col("pos").alias("first"), (F.col("pos") + GRAM - 1).alias("last"))]
@@ -88,7 +88,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             )
     keyed = places.select("doc", "pos", F.explode(F.array(*around)).alias("a")).where("a IS NOT NULL").select("doc", "pos", "a.*")
     earliest = keyed.groupBy("key").agg(F.min(F.struct("doc", "pos")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keyed.join(earliest, "key").where(F.struct("doc", "pos") > F.col("origin")).select("doc", "first", "last")
+    # Saved before the join, so that the join's hot keys can be split.
+    return keyed.join(earliest.checkpoint(), "key").where(F.struct("doc", "pos") > F.col("origin")).select("doc", "first", "last")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

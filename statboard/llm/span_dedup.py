@@ -91,7 +91,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     runs = source.mapInArrow(cut, schema).checkpoint()
     origins = runs.groupBy("run").agg(F.min(F.struct("doc", "first")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = runs.join(origins, "run").where(F.struct("doc", "first") > F.col("origin"))
+    # Saved before the join, so that the join's hot keys can be split.
+    later = runs.join(origins.checkpoint(), "run").where(F.struct("doc", "first") > F.col("origin"))
     return later.select("doc", "first", "last", F.col("origin.doc").alias("origin"))
 
 
