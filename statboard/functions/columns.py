@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A number as the sources type it: optional sign, digits, optional fraction.
-# Exponents, 'NaN' and 'Infinity' are not numbers here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Exponents, 'NaN' and 'Infinity' are not numbers here.  '\z' is the very end
+# of the text; '$' would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -83,6 +84,16 @@ def truncate(c: ColumnOrName, dtype: str = "bigint") -> Column:
     ).cast(dtype)
 
 
+def whole_total(c: ColumnOrName, dtype: str = "bigint") -> Column:
+    """Truncate a sum of decimal numbers toward zero.
+
+    Sums of doubles fall short by tiny amounts (ten times 0.1 gives
+    0.9999999999999999); rounding at the ninth decimal first takes those
+    away.  A missing sum is 0.
+    """
+    return truncate(F.round(F.coalesce(_col(c), F.lit(0.0)), 9), dtype)
+
+
 def to_integer(c: ColumnOrName, dtype: str = "int") -> Column:
     """Read goals text with :func:`to_number`, then :func:`truncate` it."""
     return truncate(to_number(c), dtype)

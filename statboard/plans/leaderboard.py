@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statboard.functions.columns import array_to_text, display_name, first_present, truncate
+from statboard.functions.columns import array_to_text, display_name, first_present, whole_total
 from statboard.operators.joins import BROADCAST_ROWS, broadcast_if_bounded, left_join_spreading_nulls
 from statboard.operators.ranking import sort_ranked, top_k
 from statboard.operators.tables import count_by_key, one_per_key, summarize
@@ -152,7 +152,7 @@ def career_totals(
         groups["masterId"],
         F.col(spec.name_col),
         F.coalesce(counts[spec.count_col], F.lit(0).cast("bigint")).alias(spec.count_col),
-        truncate(F.coalesce(totals["total"] * multiplier, F.lit(0.0)), total_type).alias(spec.total_col),
+        whole_total(totals["total"] * multiplier, total_type).alias(spec.total_col),
         F.coalesce(totals[spec.labels_col], F.array().cast("array<string>")).alias(spec.labels_col),
     )
 

@@ -112,14 +112,16 @@ QUARANTINE_REASON = "goals text is not a number"
 def write_quarantine(checked: DataFrame, path: str, mode: str = "overwrite") -> tuple[str, str]:
     """Write the clean lines and the quarantined ones, with a reason, apart.
 
-    ``checked`` is the output of :func:`quarantine_split`.  One job writes
-    it partitioned by the flag, so the clean folder (``quarantined=false``)
-    and the quarantine (``quarantined=true``) together hold every row
-    exactly once.  Returns the two folders.
+    ``checked`` is the output of :func:`quarantine_split`.  The
+    clean folder (``quarantined=false``) and the quarantine
+    (``quarantined=true``) together hold every row exactly once; either one
+    is an empty table if it has no rows.  Returns the two folders.
     """
-    reason = F.when(F.col("quarantined"), F.lit(QUARANTINE_REASON))
-    checked.withColumn("reason", reason).write.mode(mode).partitionBy("quarantined").parquet(path)
-    return f"{path}/quarantined=false", f"{path}/quarantined=true"
+    folders = f"{path}/quarantined=false", f"{path}/quarantined=true"
+    for bad, folder in zip((False, True), folders, strict=True):
+        side = checked.where(F.col("quarantined") == bad).drop("quarantined")
+        side.withColumn("reason", F.lit(QUARANTINE_REASON if bad else None).cast("string")).write.mode(mode).parquet(folder)
+    return folders
 
 
 def quarantine_bad_goals_at(spark: SparkSession, folder: str) -> DataFrame:

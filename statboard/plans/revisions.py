@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statboard.operators.joins import BROADCAST_ROWS, has_at_most, salted_left_join
+from statboard.operators.joins import BROADCAST_ROWS, has_at_most
 from statboard.plans.hockey import (
     AWARDS,
     CAREER_SQL,
@@ -34,7 +34,7 @@ from statboard.plans.hockey import (
 from statboard.plans.leaderboard import leaderboard
 from statboard.sources.scratch import shared_folder
 
-# Columns of the merged stat lines.
+# Columns that a list of merged stat lines shows; the merged table has all columns of the lines.
 MERGED_COLUMNS = ("playerID", "year", "stint", "tmID", "G", "A", "GP", "loaded_at", "last_revision_id")
 
 
@@ -55,14 +55,6 @@ def deciding_revisions(revisions: DataFrame, key: Sequence[str] = LINE_KEY) -> D
     )
 
 
-def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    condition = None
-    for k in key:
-        part = left[k].eqNullSafe(right[k])
-        condition = part if condition is None else condition & part
-    return condition
-
-
 def apply_revisions(
     lines: DataFrame,
     revisions: DataFrame,
@@ -71,98 +63,38 @@ def apply_revisions(
 ) -> DataFrame:
     """The current stat lines after the deciding revisions are applied.
 
-    When the revisions are proven few (a scan that stops early, so the
-    deciding revisions, one per key, are fewer still) the deciders are
-    broadcast into the scan of the lines, and a second, key-only scan finds
-    the revisions that insert new lines; no stat line is shuffled.
-    Otherwise the lines left-join their deciding revision on the shuffled
-    key, with hot keys salted, and new lines come from an anti-join of the
-    deciders with the distinct line keys (see :func:`_apply_shuffled`).
-    """
-    deciders = deciding_revisions(revisions, key)
-    if has_at_most(revisions, max_rows):
-        # Proven small: saved once so its three uses in the broadcast merge
-        # do not each aggregate the revisions again.
-        return _apply_broadcast(lines, deciders.checkpoint(), key)
-    return _apply_shuffled(lines, deciders, key)
-
-
-def _merged(line: DataFrame | None, rev: DataFrame, key: Sequence[str], line_side: Column) -> list[Column]:
-    revised = rev["revision_id"].isNotNull()
-    out = [
-        (F.when(line_side, line[k]).otherwise(rev[k]) if line is not None else rev[k]).alias(k)
-        for k in key
-    ]
-    if line is None:
-        return out + [
-            rev["G"].alias("G"),
-            rev["A"].alias("A"),
-            F.lit(None).cast("int").alias("GP"),
-            F.lit(None).cast("timestamp").alias("loaded_at"),
-            rev["revision_id"].alias("last_revision_id"),
-        ]
-    return out + [
-        F.when(revised, rev["G"]).otherwise(line["G"]).alias("G"),
-        F.when(revised, rev["A"]).otherwise(line["A"]).alias("A"),
-        line["GP"].alias("GP"),
-        line["loaded_at"].alias("loaded_at"),
-        rev["revision_id"].alias("last_revision_id"),
-    ]
-
+    Returns all columns of ``lines`` and ``last_revision_id``, so the result
+    is a scoring table itself, and merging the same revisions into it again
+    changes nothing.  A line that no revision names keeps the
+    ``last_revision_id`` it has.
 
-def _apply_broadcast(lines: DataFrame, deciders: DataFrame, key: Sequence[str]) -> DataFrame:
-    small = F.broadcast(deciders)
-    kept = (
-        lines.alias("l")
-        .join(small.alias("r"), _same_key(lines.alias("l"), small.alias("r"), key), "left")
-        .where(F.col("r.op").isNull() | (F.col("r.op") != "delete"))
-    )
-    current = kept.select(*_merged(lines.alias("l"), small.alias("r"), key, F.lit(True)))
-    existing = lines.select(*key).join(small, _same_key(lines, small, key), "left_semi")
-    existing = existing.select(*[F.col(k).alias(f"_e_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        part = deciders[k].eqNullSafe(existing[f"_e_{k}"])
-        cond = part if cond is None else cond & part
-    inserts = deciders.where(F.col("op") != "delete").join(existing, cond, "left_anti")
-    return current.unionByName(inserts.select(*_merged(None, inserts, key, F.lit(False))))
-
-
-def _apply_shuffled(lines: DataFrame, deciders: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The merge with both sides shuffled on the line key.
-
-    The key travels as one struct column (struct equality treats null
-    fields as equal, as the merge requires).  Lines left-join their
-    deciding revision with hot keys salted, so a key repeated on a large
-    share of lines is spread over tasks; new lines come from an anti-join
-    of the deciders with the distinct line keys.
+    Deciding revisions that are proven few are broadcast into the scans of
+    the lines, so no stat line is shuffled.  Otherwise both sides are
+    shuffled on the line key; adaptive execution splits what is uneven.
     """
-    keyed_lines = lines.withColumn("_lkey", F.struct(*[F.col(k) for k in key]))
-    keyed_deciders = deciders.select(
-        F.struct(*[F.col(k) for k in key]).alias("_dkey"),
-        F.col("revision_id").alias("_rid"),
-        F.col("op").alias("_op"),
-        F.col("G").alias("_rG"),
-        F.col("A").alias("_rA"),
-    )
-    joined = salted_left_join(keyed_lines, keyed_deciders, "_lkey", "_dkey", hot_side="left")
-    kept = joined.where(F.col("_op").isNull() | (F.col("_op") != "delete"))
-    revised = F.col("_rid").isNotNull()
-    current = kept.select(
-        *[F.col(k) for k in key],
-        F.when(revised, F.col("_rG")).otherwise(F.col("G")).alias("G"),
-        F.when(revised, F.col("_rA")).otherwise(F.col("A")).alias("A"),
-        "GP",
-        "loaded_at",
-        F.col("_rid").alias("last_revision_id"),
+    deciders = deciding_revisions(revisions, key).select(
+        F.struct(*key).alias("_key"),
+        F.struct("revision_id", "op", "G", "A").alias("_rev"),
     )
-    existing = keyed_lines.select(F.col("_lkey").alias("_dkey")).distinct()
-    inserts = (
-        deciders.where(F.col("op") != "delete")
-        .withColumn("_dkey", F.struct(*[F.col(k) for k in key]))
-        .join(existing, "_dkey", "left_anti")
+    deciders = deciders.checkpoint()  # used twice below
+    if has_at_most(deciders, max_rows):
+        deciders = F.broadcast(deciders)
+    line_key = F.struct(*key)
+    if "last_revision_id" not in lines.columns:
+        lines = lines.withColumn("last_revision_id", F.lit(None).cast("bigint"))
+    revised = F.col("_rev").isNotNull()
+    changes = {"G": F.col("_rev.G"), "A": F.col("_rev.A"), "last_revision_id": F.col("_rev.revision_id")}
+    current = (
+        lines.withColumn("_line", line_key)
+        .join(deciders, F.col("_line") == F.col("_key"), "left")
+        .where(~revised | (F.col("_rev.op") != "delete"))
+        .select(*[F.when(revised, changes[c]).otherwise(F.col(c)).alias(c) if c in changes else c for c in lines.columns])
     )
-    return current.unionByName(inserts.select(*_merged(None, inserts, key, F.lit(False))))
+    named = lines.select(line_key.alias("_line")).join(deciders.select("_key"), F.col("_line") == F.col("_key"), "left_semi")
+    added = deciders.where(F.col("_rev.op") != "delete").join(named.distinct(), F.col("_key") == F.col("_line"), "left_anti")
+    values = {k: F.col("_key")[k] for k in key} | changes
+    types = {f.name: f.dataType for f in lines.schema}
+    return current.unionByName(added.select(*[values.get(c, F.lit(None)).cast(types[c]).alias(c) for c in lines.columns]))
 
 
 def merge_revisions_into(

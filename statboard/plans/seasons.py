@@ -1,11 +1,9 @@
 """Season goal totals appended to a season-partitioned folder.
 
-Each season is one partition (``year=Y``) of the output folder.  Writing a
-season uses Spark's dynamic partition overwrite: the partitions present in
-the new data replace their old versions when the job commits, and every
-other season is left untouched.  Rerunning a season therefore replaces it
-rather than doubling it, and a run that dies before its commit leaves the
-old partition in place.
+Each season is one partition (``year=Y``) of the output folder.  Rerunning a
+season overwrites that partition as a whole, so the season is replaced
+rather than doubled, also when it has no lines any more; every other season
+is left untouched.
 """
 
 from __future__ import annotations
@@ -31,14 +29,19 @@ def season_totals(scoring: DataFrame, seasons: Iterable[int] | None = None) -> D
 
 
 def write_seasons(scoring: DataFrame, path: str, seasons: Iterable[int] | None = None) -> None:
-    """Replace the given seasons' partitions (all seasons if none given)."""
+    """Replace the given seasons' partitions, or the whole folder if none are given."""
+    if seasons is not None:
+        for season in sorted({int(s) for s in seasons}):
+            totals = season_totals(scoring, [season]).drop("year")
+            totals.write.mode("overwrite").parquet(f"{path}/year={season}")
+        return
     (
         # Rebalance by season: adaptive execution splits a large season over
         # several writers and merges small ones, so files stay well sized.
-        season_totals(scoring, seasons)
+        season_totals(scoring)
         .hint("rebalance", "year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("year")
         .parquet(path)
     )

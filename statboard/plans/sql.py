@@ -104,8 +104,8 @@ def leaderboard_steps(broadcast_names: bool, k: int = 10) -> list[tuple[str, str
         (
             "career",
             "SELECT g.masterId, g.Name, coalesce(a.Awards, 0L) AS Awards, "
-            f"CASE WHEN coalesce(t.total * g.n, 0D) > {int_min - 1} AND coalesce(t.total * g.n, 0D) < {int_max + 1} "
-            "THEN CAST(coalesce(t.total * g.n, 0D) AS INT) "
+            f"CASE WHEN round(coalesce(t.total * g.n, 0D), 9) > {int_min - 1} AND round(coalesce(t.total * g.n, 0D), 9) < {int_max + 1} "
+            "THEN CAST(round(coalesce(t.total * g.n, 0D), 9) AS INT) "
             "ELSE raise_error('goal total out of int range') END AS Goals, "
             "coalesce(t.Teams, CAST(array() AS ARRAY<STRING>)) AS Teams "
             "FROM {person_groups} g "

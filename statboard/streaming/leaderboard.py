@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statboard.functions.columns import goal_value, truncate
+from statboard.functions.columns import goal_value, whole_total
 from statboard.operators.joins import broadcast_if_bounded
 from statboard.operators.ranking import top_k
 from statboard.plans.hockey import HOCKEY
@@ -60,7 +60,7 @@ def board_from_totals(totals: DataFrame, fixed: DataFrame, names: DataFrame, k:
         "masterId",
         "Name",
         "Awards",
-        truncate(F.coalesce(F.col("total") * F.col("_rows"), F.lit(0.0)), "int").alias("Goals"),
+        whole_total(F.col("total") * F.col("_rows"), "int").alias("Goals"),
         F.coalesce("team_ids", F.array().cast("array<string>")).alias("team_ids"),
     )
     best = top_k(scored, "Goals", k, tie_break=["masterId"])

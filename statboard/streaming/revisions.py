@@ -80,11 +80,7 @@ def init_revision_target(
     keyed = lines.select(*[c for c in lines.columns]).withColumn(BUCKET, bucket_of(LINE_KEY, buckets))
     keyed.write.mode("error").partitionBy(BUCKET).parquet(base)
     stored = spark.read.parquet(base)
-    start_lines = stored.select(
-        *[F.col(c) for c in MERGED_COLUMNS if c != "last_revision_id"],
-        F.lit(None).cast("bigint").alias("last_revision_id"),
-        BUCKET,
-    )
+    start_lines = stored.select(*lines.columns, F.lit(None).cast("bigint").alias("last_revision_id"), BUCKET)
     all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias(BUCKET))
     _with_markers(start_lines, all_buckets).write.mode("error").partitionBy(BUCKET).parquet(target)
     empty = spark.createDataFrame([], revisions_schema).select(*WINNER_COLUMNS)

@@ -50,12 +50,15 @@ def test_components_of_made_up_links_both_ways(spark):
              ("e", "T3", 2), ("e", "T3", 2), ("f", "T9", 9), ("g", None, 3)]
     df = spark.createDataFrame(links, "playerID string, tmID string, year int")
     want = union_find([(p, None if t is None else (t, y)) for p, t, y in links])
-    for bound in (200_000, 0):
-        got = connected_components(
-            df.where(F.col("tmID").isNotNull()), "playerID", ["tmID", "year"],
-            members=df, max_broadcast_rows=bound,
-        )
-        assert sorted(tuple(r) for r in got.collect()) == want
+    got = connected_components(df, "playerID", ["tmID", "year"], members=df)
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_a_long_chain_settles_in_few_rounds(spark):
+    # Made-up chain: every member shares one group with the next.
+    links = spark.range(3000).selectExpr("id AS m", "explode(array(id, id + 1)) AS g")
+    got = connected_components(links, "m", ["g"]).select("component", "size").distinct().collect()
+    assert [tuple(r) for r in got] == [(0, 3000)]
 
 
 def test_teammate_components_match_union_find(spark, odd):

@@ -19,7 +19,8 @@ def test_revision_merge_without_broadcast(spark, odd):
     revisions = read_source(spark, odd, REVISIONS)
     broadcast = apply_revisions(lines, revisions)
     shuffled = apply_revisions(lines, revisions, max_rows=0)
-    assert "_spread_salt" in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert "strategy=broadcast" in broadcast._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in shuffled._jdf.queryExecution().optimizedPlan().toString()
     assert _sorted(broadcast) == _sorted(shuffled)
 
 

@@ -27,33 +27,27 @@ def board(spark, **kw):
 
 def test_stage_award_counts(spark):
     _, _, _, awards = fx.frames(spark)
-    got = sorted(rows(count_by_key(awards, "playerID", "Awards")))
-    assert got == [("player1", 3), ("player2", 1), ("player3", 2)]
+    got = dict(rows(count_by_key(awards, "playerID", "Awards")))
+    assert got == {"hallbe01": 1, "nobody00": 1, "quisol1c": 2, "sandri02": 1}
 
 
 def test_stage_team_names(spark):
     _, _, teams, _ = fx.frames(spark)
-    got = sorted(rows(label_per_key(teams, HOCKEY)))
-    assert got == [("tmId1", "Team Name1"), ("tmId2", "Team Name2"), ("tmId3", "Team Name3")]
+    assert dict(rows(label_per_key(teams, HOCKEY))) == {"LUM": "Lumen", "NOR": "Northgate Owls", "PIK": "Pike Harbor"}
 
 
 def test_stage_people(spark):
     persons, _, _, _ = fx.frames(spark)
-    got = sorted(rows(resolve_entities(persons)))
-    assert got == [
-        ("player1", "firstName1 lastName1"),
-        ("player2", "firstName2 lastName2"),
-        ("player3", "firstName3"),
-        ("player4", "firstName4 lastName4"),
-    ]
+    names = dict(rows(resolve_entities(persons)))
+    assert names.pop("quisol1c") == "Olav Quist" and names.pop("zemami1h") == "Mirka"
+    assert names == {"hallbe01": "Berit Halloran", "sandri02": "Rio Sandoval", "idlepa01": "Pax Idle"}
 
 
 def test_stage_lines_with_team_names(spark):
     _, scoring, teams, _ = fx.frames(spark)
     got = rows(lines_with_team_names(scoring, teams).select("playerID", "G", "name"))
-    assert len(got) == 7
-    assert ("player4", "14", "Team Name3") in got
-    assert sorted(n for _, _, n in got).count("Team Name1") == 2
+    assert len(got) == len(fx.SCORING)
+    assert [g for p, g, n in sorted(got) if n == "Northgate Owls"] == ["0", "11", "5"]
 
 
 def test_board_in_rank_order(spark):
@@ -72,7 +66,7 @@ def test_people_without_id_form_one_group(spark):
     persons = fx.PERSONS + [(None, None, None, "Zed", "Two"), (None, None, None, "Ann", "One")]
     got = rows(board(spark, persons=persons))
     assert ("Ann One", 0, 0, []) in got
-    assert len(got) == 5
+    assert len(got) == len(fx.BOARD) + 1
     assert ("Ann One", 0, 0, []) not in rows(board(spark, persons=persons, identified_only=True))
 
 
@@ -89,24 +83,27 @@ def test_person_without_lines(spark):
 
 
 def test_unknown_team_counts_goals_but_adds_no_name(spark):
-    scoring = fx.SCORING + [("player2", 2001, "tmUnknown", "5")]
-    got = {r[0]: r for r in rows(board(spark, scoring=scoring))}
-    assert got["firstName2 lastName2"] == ("firstName2 lastName2", 1, 6, ["Team Name2"])
+    scoring = fx.SCORING + [("quisol1c", 1989, "XXX", "4")]
+    assert ("Olav Quist", 2, 13, ["Pike Harbor"]) in rows(board(spark, scoring=scoring))
 
 
 def test_goal_text_that_is_not_a_number_is_skipped(spark):
-    scoring = [r for r in fx.SCORING if r[0] != "player2"] + [
-        ("player2", 2000, "tmId2", g) for g in ("1.5", "1.9", "abc", "NaN", None)
-    ]
-    got = {r[0]: r for r in rows(board(spark, scoring=scoring))}
-    assert got["firstName2 lastName2"][2] == 3
+    scoring = fx.SCORING + [("idlepa01", 1990, "LUM", g) for g in ("1.5", "1.9", "abc", "NaN", "3\n", None)]
+    assert ("Pax Idle", 0, 3, ["Lumen"]) in rows(board(spark, scoring=scoring))
+
+
+def test_fractions_add_up_exactly_by_both_routes(spark):
+    scoring = [("idlepa01", 1990, "LUM", "0.1")] * 10
+    persons, scoring_df, teams, awards = fx.frames(spark, scoring=scoring)
+    for route in (leaderboard(persons, scoring_df, teams, awards), leaderboard_sql(spark, persons, scoring_df, teams, awards)):
+        assert ("Pax Idle", 0, 1, ["Lumen"]) in rows(route)
 
 
 def test_total_beyond_int_is_exact_as_bigint_and_an_error_as_int(spark):
-    scoring = fx.SCORING + [("player1", 2005, "tmId1", "3000000000")]
+    scoring = fx.SCORING + [("sandri02", 1992, "PIK", "3000000000")]
     persons, scoring_df, teams, awards = fx.frames(spark, scoring=scoring)
     totals = {r.masterId: r.Goals for r in career_totals(persons, scoring_df, teams, awards).collect()}
-    assert totals["player1"] == 3_000_000_008
+    assert totals["sandri02"] == 3_000_000_002
     with pytest.raises(Exception, match="out of int range"):
         leaderboard(persons, scoring_df, teams, awards).collect()
 
@@ -119,21 +116,19 @@ def test_tab_in_name_stays(spark):
 
 def test_null_team_ids_never_match(spark):
     teams = fx.TEAMS + [(None, "Ghost Team", 1990)]
-    scoring = fx.SCORING + [("player3", 2001, None, "3")]
-    got = {r[0]: r for r in rows(board(spark, teams=teams, scoring=scoring))}
-    assert got["firstName3"] == ("firstName3", 2, 7, ["Team Name3"])
+    scoring = fx.SCORING + [("sandri02", 1992, None, "3")]
+    assert ("Rio Sandoval", 1, 5, ["Pike Harbor"]) in rows(board(spark, teams=teams, scoring=scoring))
 
 
 def test_team_name_from_lowest_year(spark):
-    teams = fx.TEAMS + [("tmId2", "Zed", 1999)]
-    got = {r[0]: r for r in rows(board(spark, teams=teams))}
-    assert got["firstName2 lastName2"][3] == ["Zed"]
+    teams = fx.TEAMS + [("PIK", "Zed", 1987)]
+    assert ("Olav Quist", 2, 9, ["Zed"]) in rows(board(spark, teams=teams))
 
 
 def test_ties_go_to_lower_ids_under_any_partitioning(spark):
     persons = [(f"p{i:02d}", None, None, f"Tied{i:02d}", None) for i in range(12)]
-    scoring = [(f"p{i:02d}", 2000, "tmId1", "7") for i in range(12)]
-    expected = [(f"Tied{i:02d}", 0, 7, ["Team Name1"]) for i in range(10)]
+    scoring = [(f"p{i:02d}", 2000, "LUM", "7") for i in range(12)]
+    expected = [(f"Tied{i:02d}", 0, 7, ["Lumen"]) for i in range(10)]
     persons_df, scoring_df, teams, awards = fx.frames(spark, persons=persons, scoring=scoring)
     for parts in (1, 3, 7):
         got = leaderboard(persons_df.repartition(parts), scoring_df.repartition(parts), teams, awards)
@@ -143,13 +138,13 @@ def test_ties_go_to_lower_ids_under_any_partitioning(spark):
 def test_repeated_person_rows_multiply_goals_unless_deduplicated(spark):
     persons = fx.PERSONS + [fx.PERSONS[0]]
     got = {r[0]: r for r in rows(board(spark, persons=persons))}
-    assert got["firstName1 lastName1"][1:3] == (3, 16)
+    assert got["Berit Halloran"][1:3] == (1, 34)
     deduped = {r[1]: r for r in rows(board(spark, persons=persons, dedupe_people=True, keep_id=True))}
-    assert deduped["firstName1 lastName1"][2:4] == (3, 8)
+    assert deduped["Berit Halloran"][2:4] == (1, 17)
 
 
 def test_lines_under_a_lower_priority_id_are_lost(spark):
-    scoring = fx.SCORING + [("coach2", 2001, "tmId1", "9")]
+    scoring = fx.SCORING + [("sandri2c", 1992, "LUM", "9")]
     assert rows(board(spark, scoring=scoring)) == [tuple(r) for r in fx.BOARD]
 
 
@@ -176,13 +171,13 @@ def test_filters_reach_the_parquet_scan(spark, sf001):
 def test_nan_and_infinity_text_are_not_numbers(spark):
     from statboard.functions.columns import to_integer, to_number
 
-    values = ["3", " 4", "1.5", "3.0", "-1.5", "+2", ".5", "NaN", "Infinity", "-", "", "abc", "1e5", None, "\t4"]
+    values = ["3", " 4", "1.5", "3.0", "-1.5", "+2", ".5", "NaN", "Infinity", "-", "", "abc", "1e5", None, "\t4", "3\n"]
     df = spark.createDataFrame([(v,) for v in values], "G string")
     got = [tuple(r) for r in df.select(to_number("G"), to_integer("G")).collect()]
     assert got == [
         (3.0, 3), (4.0, 4), (1.5, 1), (3.0, 3), (-1.5, -1), (2.0, 2), (0.5, 0),
         (None, None), (None, None), (None, None), (None, None), (None, None), (None, None),
-        (None, None), (None, None),
+        (None, None), (None, None), (None, None),
     ]
     with pytest.raises(PySparkException):
         spark.createDataFrame([("2147483648",)], "G string").select(to_integer("G")).collect()
@@ -208,14 +203,14 @@ def test_display_name_strips_spaces_only(spark):
 VARIANTS = {
     "no_id_people": {"persons": fx.PERSONS + [(None, None, None, "Zed", "Two"), (None, None, None, "Ann", "One")]},
     "empty_id": {"persons": fx.PERSONS + [("", "coach9", None, "Empty", "Id")]},
-    "unknown_team": {"scoring": fx.SCORING + [("player2", 2001, "tmUnknown", "5")]},
-    "bad_goal_text": {"scoring": fx.SCORING + [("player2", 2000, "tmId2", g) for g in ("1.5", "abc", "NaN", None, " 4")]},
-    "null_team_ids": {"teams": fx.TEAMS + [(None, "Ghost", 1990)], "scoring": fx.SCORING + [("player3", 2001, None, "3")]},
-    "renamed_team": {"teams": fx.TEAMS + [("tmId2", "Zed", 1999), ("tmId3", None, 1990)]},
+    "unknown_team": {"scoring": fx.SCORING + [("quisol1c", 1989, "XXX", "4")]},
+    "bad_goal_text": {"scoring": fx.SCORING + [("idlepa01", 1990, "LUM", g) for g in ("1.5", "abc", "NaN", None, " 4", "3\n")]},
+    "null_team_ids": {"teams": fx.TEAMS + [(None, "Ghost", 1990)], "scoring": fx.SCORING + [("sandri02", 1992, None, "3")]},
+    "renamed_team": {"teams": fx.TEAMS + [("PIK", "Zed", 1987), ("LUM", None, 1980)]},
     "repeated_person": {"persons": fx.PERSONS + [fx.PERSONS[0], fx.PERSONS[3]]},
     "ties": {
         "persons": [(f"p{i:02d}", None, None, f"Tied{i:02d}", None) for i in range(12)],
-        "scoring": [(f"p{i:02d}", 2000, "tmId1", "7") for i in range(12)],
+        "scoring": [(f"p{i:02d}", 2000, "LUM", "7") for i in range(12)],
     },
     "empty": {"persons": [], "teams": [], "scoring": [], "awards": []},
 }
@@ -233,11 +228,11 @@ def test_sql_route_equals_dataframe_route_on_every_variant(spark, variant):
 def test_team_name_without_an_order_is_the_lowest_name(spark):
     from statboard.plans.hockey import LeaderboardSpec
 
-    teams = fx.TEAMS + [("tmId2", "Zed", 1999)]
+    teams = fx.TEAMS + [("PIK", "Zed", 1987)]
     _, _, teams_df, _ = fx.frames(spark, teams=teams)
     unordered = label_per_key(teams_df, LeaderboardSpec(dim_order=None))
-    assert dict(rows(unordered))["tmId2"] == "Team Name2"
-    assert dict(rows(label_per_key(teams_df, HOCKEY)))["tmId2"] == "Zed"
+    assert dict(rows(unordered))["PIK"] == "Pike Harbor"
+    assert dict(rows(label_per_key(teams_df, HOCKEY)))["PIK"] == "Zed"
 
 
 def test_set_by_key_gives_sorted_distinct_values(spark):

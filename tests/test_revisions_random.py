@@ -12,6 +12,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from statboard.plans.reports import league_season_summary
 from statboard.plans.revisions import apply_revisions
 
 LINE_SCHEMA = "playerID string, year int, stint int, tmID string, G string, A int, GP int, loaded_at timestamp"
@@ -70,3 +71,13 @@ def test_merge_matches_brute_force(spark, line_rows, revision_rows):
     for max_rows in (200_000, 0):
         got = sorted((tuple(r) for r in apply_revisions(lines_df, revs_df, max_rows=max_rows).collect()), key=str)
         assert got == want
+
+
+def test_merged_lines_are_a_scoring_table_and_merging_again_changes_nothing(spark, odd):
+    lines = spark.read.parquet(f"{odd}/scoring.parquet")
+    revs = spark.read.parquet(f"{odd}/scoring_revisions.parquet")
+    once = apply_revisions(lines, revs).checkpoint()
+    assert once.columns == [*lines.columns, "last_revision_id"]
+    assert league_season_summary(once).count() > 0
+    again = apply_revisions(once, revs)
+    assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0

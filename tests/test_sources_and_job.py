@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from statboard.plans.job import parse_config, run_job
+from statboard.plans.lines import QUARANTINE_REASON, quarantine_split, write_quarantine
+from statboard.plans.seasons import write_seasons
 from statboard.sources.files import read_csv_text, read_table, read_typed_csv, write_table
 from statboard.sources.scratch import shared_folder
 from tests import fixtures as fx
@@ -22,14 +24,14 @@ def _write_text(path: str, text: str) -> None:
 def test_csv_reads_every_column_as_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "t.csv")
-    _write_text(path, 'a,b,c,d\n1,2,3,row1_4\n1,"",,row2_4\n5,6\n7,8,9,10,11\n')
+    _write_text(path, 'code,city,size,note\n007,Oslo,12.50,"a, b"\nx,"",,last\nshort,row\n1,2,3,4,too long\n')
     df = read_csv_text(spark, path)
-    assert df.schema.simpleString() == "struct<a:string,b:string,c:string,d:string>"
+    assert df.schema.simpleString() == "struct<code:string,city:string,size:string,note:string>"
     assert [tuple(r) for r in df.collect()] == [
-        ("1", "2", "3", "row1_4"),
-        ("1", None, None, "row2_4"),
-        ("5", "6", None, None),
-        ("7", "8", "9", "10"),
+        ("007", "Oslo", "12.50", "a, b"),
+        ("x", None, None, "last"),
+        ("short", "row", None, None),
+        ("1", "2", "3", "4"),
     ]
 
 
@@ -108,12 +110,7 @@ def _config(spark, output, **product):
 def test_job_writes_one_ordered_csv_file_by_either_route(spark):
     output = shared_folder(spark, "job")
     config = _config(spark, output)
-    expected = [
-        ("firstName4 lastName4", "0", "14", "Team Name3"),
-        ("firstName1 lastName1", "3", "8", "Team Name1, Team Name2, Team Name3"),
-        ("firstName3", "2", "4", "Team Name3"),
-        ("firstName2 lastName2", "1", "1", "Team Name2"),
-    ]
+    expected = [(name, str(won), str(goals), ", ".join(teams) or None) for name, won, goals, teams in fx.BOARD]
     for route in ("dataframe", "sql", "dataframe"):
         run_job(spark, config, route)
         files = [f for f in os.listdir(output.replace("file:", "")) if f.startswith("part-")]
@@ -151,3 +148,23 @@ def test_partitioned_write_round_trips(spark):
     assert folders == ["year=2000", "year=2001"]
     back = spark.read.parquet(path).select("year", "k", "v")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_a_season_without_lines_any_more_is_emptied(spark):
+    lines = spark.createDataFrame([("p", 2001, "2"), ("q", 2001, "3"), ("p", 2002, "4")], "playerID string, year int, G string")
+    path = shared_folder(spark, "seasons")
+    write_seasons(lines, path)
+    write_seasons(lines.where("year = 2001 AND playerID = 'q'"), path, [2001])
+    read = lambda: sorted(tuple(r) for r in spark.read.parquet(path).select("year", "playerID", "lines", "goals").collect())
+    assert read() == [(2001, "q", 1, 3.0), (2002, "p", 1, 4.0)]
+    write_seasons(lines.where("year = 1900"), path, [2002])
+    assert read() == [(2001, "q", 1, 3.0)]
+
+
+def test_quarantine_holds_bad_lines_with_a_reason_or_none(spark):
+    for goals, bad in ((["3", None, "x", "3\n"], ["3\n", "x"]), (["3", None], [])):
+        lines = spark.createDataFrame([(g,) for g in goals], "G string")
+        clean, quarantine = write_quarantine(quarantine_split(lines), shared_folder(spark, "quarantine"))
+        assert spark.read.parquet(clean).count() == len(goals) - len(bad)
+        found = spark.read.parquet(quarantine).select("G", "reason").collect()
+        assert sorted(r.G for r in found) == bad and all(r.reason == QUARANTINE_REASON for r in found)

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from statboard.plans.revisions import apply_revisions
+from statboard.plans.revisions import MERGED_COLUMNS, apply_revisions
 from statboard.sources.scratch import shared_folder
 from statboard.streaming import dedup, leaderboard, revisions, totals, windows
 from statboard.streaming.common import read_stream, run_to_end
@@ -24,10 +24,10 @@ def _lines(spark):
     t = dt.datetime(2001, 1, 1)
     # Made-up stat lines: repeats, bad goal text, a null player and a null team.
     rows = [
-        ("p1", 2000, 1, "tmId1", "2", 1, 10, t), ("p1", 2000, 1, "tmId1", "2", 1, 10, t),
-        ("p1", 2001, 1, "tmId2", "1.5", 0, 5, t), ("p2", 2000, 1, "tmId3", "n/a", 3, 8, t),
-        ("p2", 2001, 2, None, "4", None, None, t), (None, 2000, 1, "tmId1", "9", 2, 1, t),
-        ("p3", 2002, 1, "tmId3", " 7", 1, 3, t), ("p1", 2000, 1, "tmId1", "2", 1, 10, t),
+        ("p1", 2000, 1, "NOR", "2", 1, 10, t), ("p1", 2000, 1, "NOR", "2", 1, 10, t),
+        ("p1", 2001, 1, "PIK", "1.5", 0, 5, t), ("p2", 2000, 1, "LUM", "n/a", 3, 8, t),
+        ("p2", 2001, 2, None, "4", None, None, t), (None, 2000, 1, "NOR", "9", 2, 1, t),
+        ("p3", 2002, 1, "LUM", " 7", 1, 3, t), ("p1", 2000, 1, "NOR", "2", 1, 10, t),
     ]
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
@@ -73,16 +73,16 @@ def test_revision_upsert_is_order_free_and_replay_safe(spark):
     lines = _lines(spark)
     t = dt.datetime(2005, 1, 1)
     revs = spark.createDataFrame([
-        (1, "p1", 2000, 1, "tmId1", "update", "5", 9, t, "x"),
-        (2, "p1", 2000, 1, "tmId1", "delete", None, None, t - dt.timedelta(days=1), "x"),
-        (3, "p2", 2000, 1, "tmId3", "delete", None, None, t, "x"),
-        (4, "p9", 2003, 4, "tmId2", "insert", "1", 1, t, "x"),
+        (1, "p1", 2000, 1, "NOR", "update", "5", 9, t, "x"),
+        (2, "p1", 2000, 1, "NOR", "delete", None, None, t - dt.timedelta(days=1), "x"),
+        (3, "p2", 2000, 1, "LUM", "delete", None, None, t, "x"),
+        (4, "p9", 2003, 4, "PIK", "insert", "1", 1, t, "x"),
         (5, "p2", 2001, 2, None, "update", "6", 2, t, "x"),
-        (6, "p3", 2002, 1, "tmId3", "update", "8", 0, t, "x"),
-        (7, "p3", 2002, 1, "tmId3", "update", "9", 0, t, "x"),
+        (6, "p3", 2002, 1, "LUM", "update", "8", 0, t, "x"),
+        (7, "p3", 2002, 1, "LUM", "update", "9", 0, t, "x"),
     ], "revision_id bigint, playerID string, year int, stint int, tmID string, op string, G string, "
        "A int, revised_at timestamp, source string")
-    want = sorted(map(tuple, apply_revisions(lines, revs).collect()), key=str)
+    want = sorted(map(tuple, apply_revisions(lines, revs).select(*MERGED_COLUMNS).collect()), key=str)
     base, target = shared_folder(spark, "base"), shared_folder(spark, "target")
     winners, cp = shared_folder(spark, "winners"), shared_folder(spark, "upsert-cp")
     revisions.init_revision_target(lines, base, target, winners, revs.schema, buckets=4)
@@ -94,15 +94,17 @@ def test_revision_upsert_is_order_free_and_replay_safe(spark):
     assert sorted(map(tuple, revisions.read_current_lines(spark, target).collect()), key=str) == want
 
 
-def test_load_windows_count_lines_per_week(spark):
-    start = dt.datetime(2020, 1, 2)
-    rows = [(f"p{i}", 2019, 1, "tmId1", "1", 0, 1, start + dt.timedelta(days=i)) for i in range(60)]
-    lines = spark.createDataFrame(rows, LINE_SCHEMA)
-    out, cp = shared_folder(spark, "windows"), shared_folder(spark, "windows-cp")
-    source = shared_folder(spark, "windows-src")
-    lines.coalesce(1).write.parquet(source)
-    run_to_end(windows.start_load_windows(read_stream(spark, source, lines.schema), out, cp))
-    got = spark.read.parquet(out)
-    assert set(got.columns) == {"window_start", "window_end", "lines", "goals"}
-    for r in got.collect():
-        assert r.lines <= 7 and r.goals == r.lines
+def test_load_windows_count_every_line_in_time(spark):
+    # Made-up lines over 110 years, landing in order, and one that comes far too late.
+    starts = [dt.datetime(1917, 10, 1) + dt.timedelta(days=370 * i) for i in range(110)]
+    rows = [(f"p{i}", 2000, 1, "t", "1", 0, 1, start) for i, start in enumerate(starts)]
+    source, out, cp = (shared_folder(spark, f"windows-{x}") for x in ("src", "out", "cp"))
+    late = ("late", 2000, 1, "t", "1", 0, 1, dt.datetime(1950, 1, 1))
+    for part in (rows[:40], rows[40:], [late]):
+        spark.createDataFrame(part, LINE_SCHEMA).write.mode("append").parquet(source)
+        stream = read_stream(spark, source, spark.createDataFrame([], LINE_SCHEMA).schema, 100)
+        run_to_end(windows.start_load_windows(stream, out, cp))
+    got = windows.read_load_windows(spark, out).collect()
+    assert len(got) == 110 and sum(r.lines for r in got) == 110 and sum(r.goals for r in got) == 110
+    for start in starts:
+        assert any(r.window_start <= start < r.window_end and r.window_end - r.window_start == dt.timedelta(7) for r in got)
