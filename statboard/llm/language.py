@@ -26,7 +26,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 #: Labelled documents of each language that the classifiers are fitted on, at most.
-SAMPLE = 500
+SAMPLE = 300
 #: Hash values of byte sequences.
 FEATURES = 4096
 UNDETERMINED = "und"
@@ -65,7 +65,7 @@ class LanguageModel:
         labels, families = np.array(langs), np.array([family(x) for x in langs])
         self.families = sorted(set(families))
         scale = 1 / np.sqrt(shares.mean(axis=0) + 1e-5)
-        x = np.hstack([shares * scale, np.ones((len(shares), 1))]).astype(np.float32)
+        x = np.hstack([shares * scale, np.ones((len(shares), 1), np.float32)]).astype(np.float32)
         self.pairs: list[tuple[str, str, int]] = []
         columns = []
         groups = [(families, self.families)]
