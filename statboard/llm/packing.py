@@ -8,6 +8,10 @@ search starts at the tightest bin that a document fits into and goes on to
 the next roomier one until it finds a bin without a conflict.  If there is
 none, a new bin is opened.
 
+A source with more documents than there are bins would leave bins half
+empty.  ``split_large_sources`` gives such a source several bits, so that a
+bin may hold several of its documents, though not any number of them.
+
 Documents longer than a bin are cut between words: full pieces fill bins of
 their own and the rest is packed like any other document.
 
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +61,27 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> list[int]:
     return placed
 
 
+def source_bits(sources: list[str | None], bins: int | None = None) -> list[int]:
+    """The bit of each item's source, 0 for null.
+
+    A source with more items than ``bins`` has several, which its items take
+    in turn: as many as a bin must hold of it, and one to leave a choice.
+    """
+    counts, seen, used = Counter(sources), Counter(), 0
+    first: dict[str, int] = {}
+    found = []
+    for source in sources:
+        if source is None:
+            found.append(0)
+            continue
+        ways = counts[source] // bins + 2 if bins and counts[source] > bins else 1
+        if source not in first:
+            first[source], used = used, used + ways
+        found.append(1 << (first[source] + seen[source] % ways))
+        seen[source] += 1
+    return found
+
+
 def pieces(text: bytes, capacity: int) -> list[tuple[int, int, bytes]]:
     """(first word, words, text) of the parts of a text that fit into a bin; joined they are the text."""
     starts = [m.start() for m in _WORD.finditer(text)]
@@ -73,6 +99,7 @@ def pack_documents(
     source_col: str = "source",
     capacity: int = CAPACITY,
     group_chars: int = GROUP_CHARS,
+    split_large_sources: bool = False,
 ) -> DataFrame:
     """All words of all texts, in bins of at most ``capacity`` words.
 
@@ -102,15 +129,16 @@ def pack_documents(
     )
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        sources: dict[str, int] = {}
         copies: dict[bytes, int] = {}
         items = []
         for row, (source, text) in enumerate(zip(table["source"].to_pylist(), table["utf8"].to_pylist(), strict=True)):
-            source_bits = 0 if source is None else 1 << sources.setdefault(source, len(sources))
             copy_bits = 1 << copies.setdefault(b" ".join(text.lower().split()), len(copies))
-            items += [(n, source_bits, copy_bits, row, first, part) for first, n, part in pieces(text, capacity)]
+            items += [(n, source, copy_bits, row, first, part) for first, n, part in pieces(text, capacity)]
         items.sort(key=lambda i: (-i[0], i[5], i[4]))  # large ones first; ties by content
-        bins = best_fit([i[:3] for i in items], capacity)
+        shared = [i for i in items if i[0] < capacity]  # full pieces have a bin of their own
+        fewest = -(-sum(i[0] for i in shared) // capacity) if split_large_sources else None
+        bits = [0] * (len(items) - len(shared)) + source_bits([i[1] for i in shared], fewest)
+        bins = best_fit([(i[0], b, i[2]) for i, b in zip(items, bits, strict=True)], capacity)
         slots: dict[int, int] = {}
         slot = [slots.update({b: slots.get(b, -1) + 1}) or slots[b] for b in bins]
         columns = [
@@ -128,4 +156,4 @@ def pack_documents(
 
 def packing_at(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of the folder packed into sequences."""
-    return pack_documents(table_at(spark, folder, "documents"))
+    return pack_documents(table_at(spark, folder, "documents"), split_large_sources=True)

@@ -72,6 +72,20 @@ def test_a_document_goes_to_the_tightest_bin_without_a_conflict():
     assert packing.best_fit([(7, 1, 1), (5, 2, 2), (3, 1, 4), (3, 4, 8), (2, 8, 2)], 10) == [0, 1, 1, 0, 2]
 
 
+def test_a_large_source_may_fill_its_bins(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('d', id, repeat(' w', 19)) AS text", "if(id % 10 < 7, 'large', concat('s', id % 10)) AS source")
+    strict = packing.pack_documents(docs, capacity=200)
+    split = packing.pack_documents(docs, capacity=200, split_large_sources=True)
+    assert strict.select("bin_id").distinct().count() >= 280
+    assert split.select("bin_id").distinct().count() <= 50 and split.count() == 400
+    assert split.groupBy("bin_id").sum("n_words").where("`sum(n_words)` > 200").count() == 0
+
+
+def test_items_of_a_large_source_take_its_bits_in_turn():
+    assert packing.source_bits(["a", None, "b", "a", "a"]) == [1, 0, 2, 1, 1]
+    assert packing.source_bits(["a", "b", "a", "a", "a"], 2) == [1, 16, 2, 4, 8]
+
+
 def test_the_pipeline_runs_on_odd_documents(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 500 and packed.where("text IS NULL OR n_words < 1").count() == 0
