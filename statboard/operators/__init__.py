@@ -9,6 +9,7 @@ from statboard.operators.joins import (
     broadcast_if_bounded,
     has_at_most,
     hot_keys,
+    left_join_hot_keys_apart,
     left_join_spreading_nulls,
     lookup,
     salted_left_join,
@@ -32,6 +33,7 @@ __all__ = [
     "first_by_key",
     "has_at_most",
     "hot_keys",
+    "left_join_hot_keys_apart",
     "left_join_spreading_nulls",
     "lookup",
     "one_per_key",

@@ -5,6 +5,8 @@
 * Keys holding a large share of one side's rows are found with a
   partially aggregated count and salted over several tasks
   (:func:`salted_left_join`).
+* If the other side has few rows for those keys, they are broadcast, and
+  the hot rows are not shuffled at all (:func:`left_join_hot_keys_apart`).
 * Rows of the preserved side whose key is null, which can never match,
   are spread over tasks instead of all hashing to one
   (:func:`left_join_spreading_nulls`).
@@ -158,6 +160,35 @@ def salted_left_join(
     return kept.drop("_spread_salt", "_copy_salt", "_repeated_hot")
 
 
+def left_join_hot_keys_apart(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, hot right rows in place.
+
+    The left rows of keys that are hot on the right side are broadcast once
+    they are proven few, so only the other keys are shuffled.  If they are
+    many, the hot keys are salted instead.  The two sides share no column
+    name.  Returns the columns of both.
+    """
+    hot = F.broadcast(hot_keys(right, right_key).checkpoint())
+    few, small = broadcast_if_bounded(left.join(hot, F.col(left_key) == F.col("_hot_key"), "left_semi"), max_rows)
+    if not small:
+        return salted_left_join(left, right, left_key, right_key)
+    # A hot key has right rows, so none of its left rows is lost in an inner join.
+    in_place = right.join(few, F.col(left_key) == F.col(right_key)).select(*left.columns, *right.columns)
+    shuffled = left_join_spreading_nulls(
+        left.join(hot, F.col(left_key) == F.col("_hot_key"), "left_anti"),
+        right.join(hot, F.col(right_key) == F.col("_hot_key"), "left_anti"),
+        left_key,
+        right_key,
+    )
+    return in_place.unionByName(shuffled)
+
+
 def left_join_spreading_nulls(
     left: DataFrame,
     right: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from statboard.functions.columns import first_present, goal_value, strip_spaces, to_integer, to_number
-from statboard.operators.joins import lookup, salted_left_join
+from statboard.operators.joins import left_join_hot_keys_apart, lookup
 from statboard.operators.tables import distinct_rows, sum_by_key
 from statboard.sources.scratch import shared_folder
 from statboard.plans.hockey import (
@@ -80,13 +80,14 @@ def join_facts_at(spark: SparkSession, folder: str) -> DataFrame:
     A person listed n times yields each of their lines n times, and a
     person without lines yields one row with nulls.  This is the one job
     that materializes the expansion (the leaderboard aggregates first); a
-    player holding a large share of all lines is salted across tasks.
+    player holding a large share of all lines is joined where the lines are,
+    without a shuffle.
     """
     people = resolve_entities(read_source(spark, folder, PERSONS))
     scoring = read_source(spark, folder, SCORING).select("playerID", "tmID", "G")
     lines = lines_with_team_names(scoring, read_source(spark, folder, TEAM_SEASONS))
     lines = lines.where(F.col("playerID").isNotNull()).select("playerID", "G", "name")
-    return salted_left_join(people, lines, "masterId", "playerID").select("masterId", "G", "name")
+    return left_join_hot_keys_apart(people, lines, "masterId", "playerID").select("masterId", "G", "name")
 
 
 def quarantine_split(scoring: DataFrame, goals: str = "G") -> DataFrame:

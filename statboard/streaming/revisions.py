@@ -109,7 +109,7 @@ def merge_revision_batch(
         BUCKET, bucket_of(LINE_KEY, buckets)
     )
     touched_df = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int")
-    _write_buckets(_with_markers(current, touched_df).checkpoint(), target)
+    _write_buckets(_with_markers(current, touched_df), target)
     _write_buckets(new_winners, winners)
 
 

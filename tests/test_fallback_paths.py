@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from statboard.plans.hockey import REVISIONS, SCORING, TEAM_SEASONS, read_source
 from statboard.plans.leaderboard import fact_summaries
 from statboard.plans.lines import lines_with_team_names
@@ -121,3 +123,25 @@ def test_size_proofs_on_made_up_rows(spark):
     # 100 rows over keys 0..6 (15 or 14 each), plus 60 copies of one key: only it is hot.
     skewed = df.unionByName(spark.range(60).selectExpr("'hot' AS k"))
     assert [r[0] for r in hot_keys(skewed, "k", share=4).collect()] == ["hot"]
+
+
+@pytest.mark.parametrize("max_rows", [0, 200_000])
+def test_joining_hot_keys_apart_equals_a_plain_left_join(spark, max_rows):
+    from statboard.operators.joins import left_join_hot_keys_apart
+
+    people = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3), ("none", 4), (None, 5)], "id string, n int")
+    lines = spark.range(3000).selectExpr("if(id < 2990, 'hot', if(id < 2992, 'cold', if(id < 2994, NULL, concat('x', id)))) AS pid", "id AS line")
+    got = left_join_hot_keys_apart(people, lines, "id", "pid", max_rows)
+    want = people.join(lines, people["id"] == lines["pid"], "left")
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_hot_rows_are_joined_without_a_shuffle(spark):
+    from statboard.operators.joins import left_join_hot_keys_apart
+
+    people = spark.createDataFrame([("hot", 1)], "id string, n int")
+    lines = spark.range(3000).selectExpr("'hot' AS pid", "id AS line")
+    plan = left_join_hot_keys_apart(people, lines, "id", "pid")._jdf.queryExecution().sparkPlan().toString()
+    in_place = plan[: plan.index("LeftOuter")]
+    assert "BroadcastHashJoin" in in_place and "Inner" in in_place
