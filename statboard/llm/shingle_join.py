@@ -127,20 +127,24 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return np.nonzero(np.triu(similar, 1))
 
 
-def _links(families: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each family (first, doc, shingles)."""
+def _links(families: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each family (first, doc, utf8).
+
+    The texts are shuffled and cut into shingles where they are compared:
+    shingle hashes don't compress and take several times the room.
+    """
     blocks = families.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     placed = families.join(blocks, "first").withColumn("own", own)
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
-    tiles = placed.select("first", "doc", "shingles", "own", F.explode(others).alias("other")).select(
-        "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "shingles"
+    tiles = placed.select("first", "doc", "utf8", "own", F.explode(others).alias("other")).select(
+        "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "utf8"
     )
     schema = StructType([StructField("a", families.schema["doc"].dataType), StructField("b", families.schema["doc"].dataType)])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        sets = [shingle_set(t.as_py(), words) for t in table["utf8"]]
         label = spanning_labels(len(sets), *similar_pairs(sets, percent))
         linked = np.flatnonzero(label != np.arange(len(sets)))
         return pa.table([table["doc"].take(linked), table["doc"].take(label[linked])], names=["a", "b"])
@@ -197,9 +201,8 @@ def near_duplicate_classes(
 
     wanted = families.select(F.col("doc").alias(id_col)).distinct().checkpoint()
     compared = texts.join(broadcast_if_bounded(wanted)[0], id_col, "left_semi")
-    sets = map_texts(compared, [id_col], text_col, "shingles binary", lambda found: [[shingle_set(t, words).tobytes() for t in found]])
-    sets = sets.withColumnRenamed(id_col, "doc").dropDuplicates(["doc"])
-    links = _links(families.join(sets, "doc"), percent).checkpoint()
+    compared = compared.groupBy(F.col(id_col).alias("doc")).agg(F.min(F.col(text_col).cast("binary")).alias("utf8"))
+    links = _links(families.join(compared, "doc"), words, percent).checkpoint()
     classes = linked_components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     classes = same.join(classes, "rep", "left").select("set_key", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     return described.join(classes, ["set_key", "n_shingles"], "left").select(
