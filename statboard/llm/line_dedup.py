@@ -5,6 +5,9 @@ consecutive hashes the smallest is chosen as a fingerprint (winnowing), so
 two texts that share ``GRAM + WINDOW - 1`` lines in a row are certain to
 share a fingerprint, while only some of the positions have to be joined.
 
+A long line says as much as a run of short ones, so it is a run by itself
+and always a fingerprint.
+
 A fingerprint that occurs more than once is then extended both ways: line
 by line, up to the distance at which the next fingerprint takes over, it is
 looked up together with its neighbours, and the longest surroundings that
@@ -12,15 +15,15 @@ an earlier place has too are what is deleted.  Looking up surroundings by
 hash compares a place with all earlier ones at once, so no pairs of places
 are formed, however often a passage occurs.
 
-Two things are certain: a run of ``GRAM + WINDOW - 1`` lines or more that
-occurs earlier is deleted as a whole, and a line is deleted only as part of
-``GRAM`` or more lines that occur earlier.  The first place of every line
-stays.  Blank lines don't count, and stay.
+Two things are certain: a long line, or a run of ``GRAM + WINDOW - 1`` lines
+or more, that occurs earlier is deleted as a whole, and a short line is
+deleted only as part of ``GRAM`` or more lines that occur earlier.  The first
+place of every line stays.  Blank lines don't count, and stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.llm.texts import table_at
@@ -28,38 +31,53 @@ from statboard.llm.texts import table_at
 #: Lines of a run that is hashed, and consecutive hashes of which one is a fingerprint.
 GRAM = 3
 WINDOW = 3
+#: A line is long from so many words; or from so many characters, since not every script puts spaces between words.
+LONG_WORDS = 20
+LONG_CHARS = 200
+
+
+def _is_long(line: Column) -> Column:
+    # Possessive and anchored: a line is read once, whatever it holds.
+    words = rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_WORDS - 1}}}[^\x20\x09-\x0D]"
+    return (F.length(line) >= LONG_CHARS) | line.rlike(words)
 
 
 def _fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, pos, h): the chosen runs of each text, by the number of their first line.
+    """(doc, pos, size, g): the chosen runs of each text, by the number of their first line.
 
-    ``h`` holds the line hashes of the text; blank lines are left out of it.
+    ``size`` is the number of their lines and ``g`` their hash; ``left1``,
+    ``right1`` and so on are the hashes of the lines around a run of short
+    ones.  Blank lines are left out.
     """
     lines = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"),
         F.transform(
-            F.filter(F.split(text_col, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line)
-        ).alias("h"),
-    )
-    runs = lines.where(F.size("h") >= GRAM).withColumn(
-        "runs",
-        F.transform(
-            F.sequence(F.lit(0), F.size("h") - GRAM),
-            lambda i: F.struct(F.xxhash64(*[F.get("h", i + k) for k in range(GRAM)]).alias("g"), i.alias("pos")),
-        ),
+            F.filter(F.split(text_col, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+            lambda line, i: F.struct(F.xxhash64(line).alias("h"), F.when(_is_long(line), i).alias("long")),
+        ).alias("lines"),
     )
+    lines = lines.select("doc", F.col("lines.h").alias("h"), F.array_compact("lines.long").alias("long"))
+
+    def run(first: Column, size: int) -> Column:
+        g = F.xxhash64(*[F.get("h", first + k) for k in range(size)])
+        return F.struct(g.alias("g"), first.alias("pos"), F.lit(size).alias("size"))
+
+    # A text of fewer lines has no place for a run; its sequence would count down.
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size("h") - GRAM, F.lit(0))), lambda i: i + GRAM <= F.size("h"))
+    runs = lines.withColumn("runs", F.transform(starts, lambda i: run(i, GRAM)))
     chosen = F.array_distinct(
         F.transform(
             F.sequence(F.lit(1), F.greatest(F.size("runs") - WINDOW + 1, F.lit(1))),
             lambda i: F.array_min(F.slice("runs", i, WINDOW)),
         )
     )
+    chosen = F.array_compact(F.concat(chosen, F.transform("long", lambda i: run(i, 1))))
+    short = F.col("run.size") == GRAM
     return runs.select("doc", "h", F.explode(chosen).alias("run")).select(
         "doc",
-        "run.pos",
-        "run.g",
-        *[F.get("h", F.col("run.pos") - k).alias(f"left{k}") for k in range(1, WINDOW)],
-        *[F.get("h", F.col("run.pos") + GRAM - 1 + k).alias(f"right{k}") for k in range(1, WINDOW)],
+        "run.*",
+        *[F.when(short, F.get("h", F.col("run.pos") - k)).alias(f"left{k}") for k in range(1, WINDOW)],
+        *[F.when(short, F.get("h", F.col("run.pos") + GRAM - 1 + k)).alias(f"right{k}") for k in range(1, WINDOW)],
     )
 
 
@@ -72,7 +90,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = found.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("g").checkpoint()
     places = found.join(repeated, "g")
     # The fingerprint alone, and with one more neighbour each time to the left and to the right.
-    around = [F.struct(F.xxhash64("g").alias("key"), F.col("pos").alias("first"), (F.col("pos") + GRAM - 1).alias("last"))]
+    end = F.col("pos") + F.col("size") - 1
+    around = [F.struct(F.xxhash64("g").alias("key"), F.col("pos").alias("first"), end.alias("last"))]
     for side in ("left", "right"):
         for reach in range(1, WINDOW):
             names = [f"{side}{k}" for k in range(1, reach + 1)]
@@ -82,7 +101,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     F.struct(
                         F.xxhash64("g", F.lit(side), *names).alias("key"),
                         (F.col("pos") - (reach if side == "left" else 0)).alias("first"),
-                        (F.col("pos") + GRAM - 1 + (reach if side == "right" else 0)).alias("last"),
+                        (end + (reach if side == "right" else 0)).alias("last"),
                     ),
                 )
             )
@@ -93,7 +112,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated runs of lines deleted from the texts.
+    """``docs`` with repeated long lines and runs of lines deleted from the texts.
 
     Adds ``n_lines_removed``.  All rows and columns stay; a text of which
     nothing is left becomes empty, and a null text stays null.  Ids are

@@ -92,6 +92,16 @@ def test_repeated_runs_of_lines_go_and_first_places_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_a_repeated_long_line_goes_by_itself(spark):
+    # Made-up paragraphs: one of many words, and one in a script without spaces.
+    long, unspaced = " ".join(f"w{i}" for i in range(line_dedup.LONG_WORDS)), "日本語の文" * (line_dedup.LONG_CHARS // 5)
+    almost = long.rpartition(" ")[0]
+    texts = [f"{long}\n{almost}", long, f"own\n\n{long}", f"{long}\nshort\n{unspaced}", almost, unspaced, f"short\n{long}\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [(r.text, r.n_lines_removed) for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [(texts[0], 0), ("", 1), ("own\n", 1), (f"short\n{unspaced}", 1), (almost, 0), ("", 1), ("short", 2)]
+
+
 def test_passages_are_removed_from_all_but_the_first_place(spark):
     # Made-up sentences of six words each.
     rng = random.Random(4)
