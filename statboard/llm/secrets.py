@@ -35,10 +35,19 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_KEY = re.compile(r"[0-9a-f]{16,}")
 
 #: Weak parts: kind, role and pattern.  They count only beside a complementary part.
+#: A name may have a prefix, as in DB_USER.  Long values of the names in ``ASSIGNED`` are left to it.
 WEAK = (
-    ("login", "identifier", re.compile(r"\b(?i:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]\x20*[\"']?[\w.@+-]{3,}")),
-    ("phrase", "secret", re.compile(r"\b(?i:pwd|pass|passphrase|credential|auth)[\"']?\x20*[:=]\x20*[\"']?[^\s\"']{6,}")),
-    ("endpoint", "endpoint", re.compile(r"\b(?:(?:https?|ftp|ssh|jdbc:\w+|postgres|mysql|redis|mongodb)://[^\s\"'<>]+|(?i:host|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[\w.-]{3,})")),
+    ("login", "identifier", re.compile(r"(?<![^\W_])(?i:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]\x20*[\"']?[\w.@+-]{3,}")),
+    (
+        "phrase",
+        "secret",
+        re.compile(
+            r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?(?![A-Za-z0-9+/_.=-]{12})[^\s\"']{3,}"
+            r"|(?i:pwd|secret_?access_?key)[\"']?\x20*[:=]\x20*[\"']?[^\s\"']{3,}"
+            r"|(?<![^\W_])(?i:pass|passphrase|credential|auth)[\"']?\x20*[:=]\x20*[\"']?[^\s\"']{6,}"
+        ),
+    ),
+    ("endpoint", "endpoint", re.compile(r"(?<![^\W_])(?:(?:https?|ftp|ssh|jdbc:\w+|postgres|mysql|redis|mongodb)://[^\s\"'<>]+|(?i:host|server|endpoint)[\"']?\x20*[:=]\x20*[\"']?[\w.-]{3,})")),
 )
 #: The role that each certain kind plays for the weak parts around it.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"} | {kind: role for kind, role, _ in WEAK}
