@@ -12,6 +12,9 @@ A source with more documents than there are bins would leave bins half
 empty.  ``split_large_sources`` gives such a source several bits, so that a
 bin may hold several of its documents, though not any number of them.
 
+Duplicates are texts with the same words, and near copies: the classes of
+documents that share four fifths of their five-word shingles.
+
 Documents longer than a bin are cut between words: full pieces fill bins of
 their own and the rest is packed like any other document.
 
@@ -30,7 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from statboard.llm.shingle_join import classes_of_copies, row_key
 from statboard.llm.texts import WORD, table_at
+from statboard.operators.joins import broadcast_if_bounded
 
 #: Words in a sequence.
 CAPACITY = 2048
@@ -100,14 +105,17 @@ def pack_documents(
     capacity: int = CAPACITY,
     group_chars: int = GROUP_CHARS,
     split_large_sources: bool = False,
+    near_copies: bool = True,
 ) -> DataFrame:
     """All words of all texts, in bins of at most ``capacity`` words.
 
     Returns a row for each piece of a document: ``bin_id``, ``slot`` (its
     place in the bin, from 0), the id, ``first_word`` and ``n_words`` of the
-    piece, and its ``text``.  Duplicates are texts with the same words.  A
-    null source conflicts with nothing.  Texts that are null or have no word
-    are left out, having nothing to pack; repeated rows are all packed.
+    piece, and its ``text``.  Without ``near_copies`` only texts with the same
+    words are duplicates, which is enough for documents that have no near
+    copies.  A null source conflicts with nothing.  Texts that are null or
+    have no word are left out, having nothing to pack; repeated rows are all
+    packed.
     """
     total = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     groups = -(-total // group_chars) or 1
@@ -116,7 +124,12 @@ def pack_documents(
         F.col(id_col).alias("doc"),
         F.col(source_col).cast("string").alias("source"),
         F.col(text_col).cast("binary").alias("utf8"),
+        row_key(id_col, text_col).alias("row"),
     )
+    if near_copies:
+        rows = rows.join(broadcast_if_bounded(classes_of_copies(docs, id_col, text_col))[0], "row", "left").drop("row")
+    else:
+        rows = rows.drop("row").withColumn("copies", F.lit(None).cast("bigint"))
     schema = StructType(
         [
             StructField("bin_id", LongType()),
@@ -129,10 +142,11 @@ def pack_documents(
     )
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        copies: dict[bytes, int] = {}
+        copies: dict[bytes | int, int] = {}
         items = []
-        for row, (source, text) in enumerate(zip(table["source"].to_pylist(), table["utf8"].to_pylist(), strict=True)):
-            copy_bits = 1 << copies.setdefault(b" ".join(text.lower().split()), len(copies))
+        columns = [table[c].to_pylist() for c in ("source", "utf8", "copies")]
+        for row, (source, text, near) in enumerate(zip(*columns, strict=True)):
+            copy_bits = 1 << copies.setdefault(b" ".join(text.lower().split()) if near is None else near, len(copies))
             items += [(n, source, copy_bits, row, first, part) for first, n, part in pieces(text, capacity)]
         items.sort(key=lambda i: (-i[0], i[5], i[4]))  # large ones first; ties by content
         shared = [i for i in items if i[0] < capacity]  # full pieces have a bin of their own

@@ -28,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -210,6 +210,24 @@ def near_duplicate_classes(
     )
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells the rows of documents apart, whether or not they have an id of their own."""
+    return F.xxhash64(id_col, text_col)
+
+
+def classes_of_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """(row, copies): the class of every row that has near duplicates, by its ``row_key``.
+
+    Rows without an id, and different texts under one id, have classes of
+    their own.  Rows equal in id and text count as one.
+    """
+    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    classes = near_duplicate_classes(keyed, "row", "text", words, percent)
+    others = classes.where("row <> component_id").groupBy("row").agg(F.min("component_id").alias("copies")).checkpoint()
+    firsts = others.select(F.col("copies").alias("row"), "copies").distinct()
+    return others.unionByName(firsts).checkpoint()
+
+
 def near_duplicates_at(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_classes(table_at(spark, folder, "documents"), words=3, percent=90)

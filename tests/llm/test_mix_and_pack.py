@@ -66,6 +66,11 @@ def test_packing_keeps_every_word_and_every_constraint(spark):
     assert packing.pack_documents(docs.limit(0)).collect() == []
 
 
+def test_near_copies_never_share_a_bin(spark):
+    docs = spark.range(12).selectExpr("if(id < 6, id, null) AS doc_id", "concat(array_join(sequence(1, 60), ' '), ' end', id) AS text", "concat('s', id) AS source")
+    assert packing.pack_documents(docs).select("bin_id").distinct().count() == 12
+
+
 def test_a_document_goes_to_the_tightest_bin_without_a_conflict():
     # Sizes with source and duplicate bits; bins have 10 words.  The third item fits bin 0 exactly
     # but shares its source, and the last one fits bin 1 exactly but is a duplicate there.
