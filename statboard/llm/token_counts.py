@@ -71,7 +71,7 @@ def count_in_chunks(text: str, encode, chunk: int = CHUNK, overlap: int = OVERLA
 
     ``encode`` maps a text to a list of (id, start, end).
     """
-    total, start = 0, 0
+    total, start, spliced = 0, 0, 0  # the tokens before ``spliced`` are in the total
     here = encode(text[:chunk])
     while start + chunk < len(text):
         wide = overlap
@@ -79,13 +79,14 @@ def count_in_chunks(text: str, encode, chunk: int = CHUNK, overlap: int = OVERLA
             begin = start + chunk - wide
             if begin <= start:  # no common place in the whole chunk: make the chunk itself longer
                 chunk *= 2
-                here = encode(text[start : start + chunk])
+                here = [t for t in encode(text[start : start + chunk]) if start + t[1] >= spliced]
                 break
             after = encode(text[begin : begin + chunk])
             cut = _common_place(text, here, start, after, begin)
             if cut:
                 total += cut[0]
                 here, start = after[cut[1] :], begin
+                spliced = start + here[0][1]
                 break
             wide *= 2
     return total + len(here)
