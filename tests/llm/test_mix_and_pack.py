@@ -91,6 +91,14 @@ def test_items_of_a_large_source_take_its_bits_in_turn():
     assert packing.source_bits(["a", "b", "a", "a", "a"], 2) == [1, 16, 2, 4, 8]
 
 
+def test_one_row_of_each_class_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(7, a + " end"), (5, a), (5, a), (None, a), (None, a + " stop"), (None, b), (None, b), (None, b + " end"), (9, c), (9, c)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    left = [(r.doc_id, r.text[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(5, "a"), (9, "c"), (None, "b")]
+
+
 def test_the_pipeline_runs_on_odd_documents(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 500 and packed.where("text IS NULL OR n_words < 1").count() == 0
