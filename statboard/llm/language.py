@@ -110,9 +110,8 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     # A hash threshold thins each language before the few rows left are cut to the bound.
     keep = F.lit(False)
     for lang, n in counts:
-        share = min(1.0, 2 * sample / n)
-        draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000))
-        keep = keep | ((F.col(lang_col) == lang) & (draw < int(share * 1_000_000)))
+        highest = min(2**63 - 1, (2 * sample * 2**64) // n - 2**63)  # of all 64-bit hashes
+        keep = keep | ((F.col(lang_col) == lang) & (F.xxhash64(F.col(id_col), F.lit("sample")) <= highest))
 
     def shares(texts: list[bytes | None]):
         codes = [sequence_codes(t) for t in texts]
