@@ -1,7 +1,8 @@
 """Small tables written for these tests: five invented people and three invented teams.
 
-One person is known by each kind of id, one has two ids, and one never
-played.  A team is renamed, and a team season is listed twice.
+One person never played though known by all three ids, one has a single name,
+and one has a name of three words.  A team is renamed, and a team season is
+listed twice.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ SCORING_SCHEMA = "playerID string, year int, tmID string, G string"
 AWARDS_SCHEMA = "playerID string, award string, year int"
 
 PERSONS = [
-    ("hallbe01", None, None, "Berit", "Halloran"),
-    (None, "quisol1c", None, "Olav", "Quist "),
-    (None, None, "zemami1h", "  Mirka", None),
-    ("sandri02", "sandri2c", None, "Rio", "Sandoval"),
-    ("idlepa01", None, None, "Pax", "Idle"),
+    ("hallbe01", None, "hallbe1h", "Berit", "Halloran"),
+    ("idlepa01", "idlepa1c", "idlepa1h", "Pax", "Idle  "),
+    (None, None, "zemami1h", "Mirka", "de Zema"),
+    ("sandri02", None, None, None, "Sandoval"),
+    (None, "quisol1c", "quisol1h", "Olav", "Quist"),
 ]
 TEAMS = [
     ("NOR", "Northgate Owls", 1988),
@@ -44,10 +45,10 @@ AWARDS = [
 ]
 
 BOARD = [
-    ("Mirka", 0, 25, ["Lumen", "Northgate Owls"]),
+    ("Mirka de Zema", 0, 25, ["Lumen", "Northgate Owls"]),
     ("Berit Halloran", 1, 17, ["Lumen", "Northgate Owls"]),
     ("Olav Quist", 2, 9, ["Pike Harbor"]),
-    ("Rio Sandoval", 1, 2, ["Pike Harbor"]),
+    ("Sandoval", 1, 2, ["Pike Harbor"]),
     ("Pax Idle", 0, 0, []),
 ]
 

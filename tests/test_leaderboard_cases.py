@@ -39,8 +39,8 @@ def test_stage_team_names(spark):
 def test_stage_people(spark):
     persons, _, _, _ = fx.frames(spark)
     names = dict(rows(resolve_entities(persons)))
-    assert names.pop("quisol1c") == "Olav Quist" and names.pop("zemami1h") == "Mirka"
-    assert names == {"hallbe01": "Berit Halloran", "sandri02": "Rio Sandoval", "idlepa01": "Pax Idle"}
+    assert names.pop("quisol1c") == "Olav Quist" and names.pop("zemami1h") == "Mirka de Zema"
+    assert names == {"hallbe01": "Berit Halloran", "sandri02": "Sandoval", "idlepa01": "Pax Idle"}
 
 
 def test_stage_lines_with_team_names(spark):
@@ -117,7 +117,7 @@ def test_tab_in_name_stays(spark):
 def test_null_team_ids_never_match(spark):
     teams = fx.TEAMS + [(None, "Ghost Team", 1990)]
     scoring = fx.SCORING + [("sandri02", 1992, None, "3")]
-    assert ("Rio Sandoval", 1, 5, ["Pike Harbor"]) in rows(board(spark, teams=teams, scoring=scoring))
+    assert ("Sandoval", 1, 5, ["Pike Harbor"]) in rows(board(spark, teams=teams, scoring=scoring))
 
 
 def test_team_name_from_lowest_year(spark):
@@ -144,7 +144,7 @@ def test_repeated_person_rows_multiply_goals_unless_deduplicated(spark):
 
 
 def test_lines_under_a_lower_priority_id_are_lost(spark):
-    scoring = fx.SCORING + [("sandri2c", 1992, "LUM", "9")]
+    scoring = fx.SCORING + [("idlepa1c", 1992, "LUM", "9")]
     assert rows(board(spark, scoring=scoring)) == [tuple(r) for r in fx.BOARD]
 
 
