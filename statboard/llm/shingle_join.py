@@ -11,23 +11,34 @@ non-empty fragment is hashed whole and joined by that hash.  A passage that
 thousands of documents share makes no candidates, because a document's own
 text falls into the same fragments.
 
-Counting.  Documents that share a fragment form a family under the smallest
-of them.  The shingles of a family are compared fragment by fragment of the
+Filter.  Documents that share a fragment form a family under the smallest
+of them.  Every document has a map of bits, of which each shingle flips one.
+The bits in which two maps differ never outnumber the shingles in which the
+sets differ, so pairs with too many are dropped without losing a link.  Texts
+are shuffled only for documents that still have a possible partner.
+
+Counting.  The shingles of a family are compared fragment by fragment of the
 global order: each fragment gives partial overlaps, and their sum per pair
-decides exactly.  A large family is cut into blocks, and every two blocks
-are compared by one task, so no task holds more than two of them.  A task
-returns a spanning forest of the links it finds, never the pairs.
+decides exactly.  A task returns a spanning forest of the links it finds,
+never the pairs.
+
+A large family is compared with its smallest document first.  Those that are
+linked to it are one class, so pairs among them need no comparison.  Only the
+others meet the whole family, block by block, and no task holds more than two
+blocks.  A group of near copies so costs work in proportion to its size.
 
 Documents with equal sets are collapsed to one representative first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -41,8 +52,12 @@ from statboard.operators.joins import broadcast_if_bounded
 LEVEL = 1.5
 #: Documents in a block of a large family.
 BLOCK = 256
+#: Shingles in a block, about, if its documents are long.
+BLOCK_SHINGLES = 500_000
 #: Distinct shingles in a fragment when overlaps are counted.
 COUNTED = 4096
+#: Bits in the map of a document.
+MAP_BITS = 1024
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -53,6 +68,19 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes))))
 
 
+def bit_map(shingles: np.ndarray) -> bytes:
+    """A map of bits, of which each shingle flips one."""
+    flips = np.bincount((shingles % np.uint64(MAP_BITS)).astype(np.intp), minlength=MAP_BITS)
+    return np.packbits(flips % 2 == 1).tobytes()
+
+
+def may_be_similar(maps: np.ndarray, sizes: np.ndarray, other_maps: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be similar enough, by their maps and sizes; the arrays are broadcast."""
+    differing = np.bitwise_count(maps ^ other_maps).sum(axis=-1, dtype=np.int64)
+    small, large = np.minimum(sizes, other_sizes), np.maximum(sizes, other_sizes)
+    return (differing * (100 + percent) <= (sizes + other_sizes) * (100 - percent)) & (100 * small >= percent * large)
+
+
 def level_of(size: int) -> int:
     """The level of a set of this size: level n holds sizes up to LEVEL ** (n + 1)."""
     level = max(0, int(np.log(size) / np.log(LEVEL)) - 1)
@@ -127,20 +155,103 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return np.nonzero(np.triu(similar, 1))
 
 
-def _links(families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents of each family (first, doc, utf8).
+def _maps(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _blocks(rows: Column) -> Column:
+    """Blocks for a family's rows: by their number, and by their shingles."""
+    size = F.sum(F.when(rows, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK, F.coalesce(size, F.lit(0)) / BLOCK_SHINGLES)).cast("int")
 
-    The texts are shuffled and cut into shingles where they are compared:
-    shingle hashes don't compress and take several times the room.
+
+def _tiles(families: DataFrame) -> DataFrame:
+    """Groups (first, i, j) in which every open document of a family meets all others of it.
+
+    ``families`` has ``first``, ``doc``, ``n_shingles`` and ``open``.  A small
+    family is one group.
     """
-    blocks = families.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    placed = families.join(blocks, "first").withColumn("own", own)
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
-    tiles = placed.select("first", "doc", "utf8", "own", F.explode(others).alias("other")).select(
-        "first", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "utf8"
-    )
-    schema = StructType([StructField("a", families.schema["doc"].dataType), StructField("b", families.schema["doc"].dataType)])
+    blocks = families.groupBy("first").agg(_blocks(F.lit(True)).alias("blocks"), _blocks(F.col("open")).alias("open_blocks"))
+    own = lambda n: F.pmod(F.xxhash64("doc"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    place = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    rows = families.join(blocks.where("open_blocks > 0"), "first").withColumns({"own": own("blocks"), "own_open": own("open_blocks")})
+    among_open = F.transform(F.sequence(F.lit(0), F.col("open_blocks") - 1), lambda i: place(i, F.col("own")))
+    beside_all = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: place(F.col("own_open"), j))
+    places = F.when(F.col("open"), F.array_union(among_open, beside_all)).otherwise(among_open)
+    return rows.select(*families.columns, F.inline(places))
+
+
+def _links_to_first(large: DataFrame, maps: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the smallest document of each large family and those similar to it."""
+    named = maps.select(F.col("doc").alias("first"), F.col("map").alias("first_map"), F.col("n_shingles").alias("first_size"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [(_maps(batch[m]), batch[n].to_numpy()) for m, n in (("map", "n_shingles"), ("first_map", "first_size"))]
+            yield batch.select(["first", "doc"]).filter(pa.array(may_be_similar(*sides[0], *sides[1], percent)))
+
+    pair = StructType([large.schema["first"], large.schema["doc"]])
+    near_first = large.join(named, "first").where("doc <> first").mapInArrow(near, pair).checkpoint()
+    # The first document goes along with each block of the others.
+    count = near_first.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
+    others = near_first.join(count, "first").select("first", "doc", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("block"))
+    firsts = count.select("first", F.col("first").alias("doc"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    rows = others.unionByName(firsts)
+
+    def compare(table: pa.Table) -> pa.Table:
+        first = table["first"][0]
+        one = shingle_set(table.filter(pc.equal(table["doc"], first))["utf8"][0].as_py(), words)
+        similar = []
+        for doc, text in zip(table["doc"].to_pylist(), table["utf8"], strict=True):
+            other = shingle_set(text.as_py(), words)
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            if doc != first.as_py() and 100 * shared >= percent * (len(one) + len(other) - shared):
+                similar.append(doc)
+        kind = table["doc"].type
+        return pa.table([pa.array(similar, kind), pa.array([first.as_py()] * len(similar), kind)], names=["a", "b"])
+
+    link = StructType([StructField(c, large.schema["doc"].dataType) for c in "ab"])
+    return rows.join(texts_of(rows), "doc").groupBy("first", "block").applyInArrow(compare, link)
+
+
+def _links(families: DataFrame, maps: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each family (first, doc).
+
+    ``maps`` has ``n_shingles`` and the ``map`` of each document.  Texts are
+    cut into shingles where they are compared: shingle hashes don't compress
+    and take several times the room.
+    """
+    doc_type = families.schema["doc"].dataType
+    link = StructType([StructField(c, doc_type) for c in "ab"])
+    rows = families.join(maps, "doc").checkpoint()
+    large = rows.groupBy("first").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("first").checkpoint()
+    if large.isEmpty():
+        found = rows.sparkSession.createDataFrame([], link)
+        rows = rows.withColumn("open", F.lit(True))
+    else:
+        found = _links_to_first(rows.join(large, "first", "left_semi"), maps, texts_of, words, percent).checkpoint()
+        linked = found.select(F.col("b").alias("first"), F.col("a").alias("doc"), F.lit(True).alias("linked"))
+        # The first document itself has met everybody.
+        met = F.coalesce(F.col("linked"), F.lit(False)) | ((F.col("doc") == F.col("first")) & F.col("large"))
+        rows = (
+            rows.join(large.withColumn("large", F.lit(True)), "first", "left")
+            .join(linked, ["first", "doc"], "left")
+            .withColumn("open", ~F.coalesce(met, F.lit(False)))
+            .select("first", "doc", "n_shingles", "map", "open")
+        )
+    possible = StructType([StructField("first", doc_type), StructField("doc", doc_type), *rows.schema.fields[2:3], *rows.select("open").schema.fields])
+
+    def with_partner(table: pa.Table) -> pa.Table:
+        maps, sizes = _maps(table["map"]), table["n_shingles"].to_numpy()
+        pairs = np.vstack([may_be_similar(maps[i], sizes[i], maps, sizes, percent) for i in range(len(sizes))])
+        np.fill_diagonal(pairs, False)
+        is_open = table["open"].to_numpy()
+        # Pairs of which neither document is open are known already.
+        pairs &= is_open[:, None] | is_open
+        return table.select(["first", "doc", "n_shingles", "open"]).filter(pa.array(pairs.any(axis=1)))
+
+    rows = rows.select("first", "doc", "n_shingles", "open", "map")
+    left = _tiles(rows).groupBy("first", "i", "j").applyInArrow(with_partner, possible).distinct().checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
@@ -149,7 +260,7 @@ def _links(families: DataFrame, words: int, percent: int) -> DataFrame:
         linked = np.flatnonzero(label != np.arange(len(sets)))
         return pa.table([table["doc"].take(linked), table["doc"].take(label[linked])], names=["a", "b"])
 
-    return tiles.groupBy("first", "i", "j").applyInArrow(compare, schema)
+    return found.unionByName(_tiles(left).join(texts_of(left), "doc").groupBy("first", "i", "j").applyInArrow(compare, link))
 
 
 def near_duplicate_classes(
@@ -170,14 +281,14 @@ def near_duplicate_classes(
     def describe(texts: list[bytes | None]):
         sets = [shingle_set(t, words) for t in texts]
         keys = [np.array([s.sum(), np.bitwise_xor.reduce(mixed(s))]).tobytes() if len(s) else None for s in sets]
-        return [len(s) for s in sets], keys
+        return [len(s) for s in sets], keys, [bit_map(s) for s in sets]
 
-    described = map_texts(docs, [id_col], text_col, "n_shingles bigint, set_key binary", describe)
+    described = map_texts(docs, [id_col], text_col, "n_shingles bigint, set_key binary, map binary", describe)
     described = described.withColumnRenamed(id_col, "doc").checkpoint()
     same = (
         described.where("set_key IS NOT NULL AND doc IS NOT NULL")
         .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc").alias("rep"))
+        .agg(F.min("doc").alias("rep"), F.min("map").alias("map"))
         .checkpoint()
     )
 
@@ -199,13 +310,17 @@ def near_duplicate_classes(
     shared = hashed.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     families = hashed.join(shared, "hash").select("first", "doc").distinct().checkpoint()
 
-    wanted = families.select(F.col("doc").alias(id_col)).distinct().checkpoint()
-    compared = texts.join(broadcast_if_bounded(wanted)[0], id_col, "left_semi")
-    compared = compared.groupBy(F.col(id_col).alias("doc")).agg(F.min(F.col(text_col).cast("binary")).alias("utf8"))
-    links = _links(families.join(compared, "doc"), words, percent).checkpoint()
+    def texts_of(rows: DataFrame) -> DataFrame:
+        """(doc, utf8) of the documents in ``rows``."""
+        wanted, _ = broadcast_if_bounded(rows.select(F.col("doc").alias(id_col)).distinct().checkpoint())
+        found = texts.join(wanted, id_col, "left_semi").groupBy(F.col(id_col).alias("doc"))
+        return found.agg(F.min(F.col(text_col).cast("binary")).alias("utf8"))
+
+    maps = same.select(F.col("rep").alias("doc"), "n_shingles", "map")
+    links = _links(families, maps, texts_of, words, percent).checkpoint()
     classes = linked_components(links, "a", "b").select(F.col("node").alias("rep"), "component")
     classes = same.join(classes, "rep", "left").select("set_key", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
-    return described.join(classes, ["set_key", "n_shingles"], "left").select(
+    return described.drop("map").join(classes, ["set_key", "n_shingles"], "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
     )
 
