@@ -30,6 +30,42 @@ def test_quotas_of_shards_add_up():
     assert split.sum(axis=1).max() - split.sum(axis=1).min() <= 7
 
 
+def test_nearest_sum_matches_all_subsets():
+    rng = random.Random(11)
+    for _ in range(200):
+        sizes = [rng.choice([0, 1, rng.randrange(60)]) for _ in range(rng.randrange(8))]
+        wanted = rng.random() * 1.2 * sum(sizes)
+        chosen = mixing.nearest_sum(sizes, wanted)
+        sums = [sum(s for i, s in enumerate(sizes) if subset >> i & 1) for subset in range(2 ** len(sizes))]
+        assert len(set(chosen)) == len(chosen)
+        assert abs(sum(sizes[i] for i in chosen) - wanted) == min(abs(s - wanted) for s in sums)
+
+
+def test_targets_are_met_when_blocks_hold_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 4)  # blocks are divided several times
+    planned = mixing.plan_mix(corpus(spark), shard_words=5000).collect()
+    for source in "abcd":
+        taken = sum(r.mix_size * len(r.mix_draws) for r in planned if r.source == source)
+        target = next(r.mix_target for r in planned if r.source == source)
+        assert abs(taken - target) <= 0.01 * target
+    shards = [s for r in planned for s in r.mix_draws]
+    assert len(set(shards)) >= mixing.FEWEST_SHARDS
+
+
+def test_rows_that_repeat_an_id_are_mixed_too(spark):
+    docs = spark.range(1500).selectExpr("if(id < 900, null, id) AS doc_id", "'two words' AS text", "if(id % 3 = 0, 'a', 'b') AS source")
+    planned = mixing.plan_mix(docs).collect()
+    assert len(planned) == 1500 and all(r.mix_size == 2 and len(r.mix_draws) <= 3 for r in planned)
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    names = ["mix_size", "mix_draws", "document", "id", "shard", "order", "pass", "_source", "_path"]
+    docs = corpus(spark, 40).selectExpr("*", *[f"doc_id AS {c}" for c in names])
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert all(r[c] == r.doc_id for r in mixed.collect() for c in names)
+
+
 def test_each_source_comes_near_its_target(spark):
     docs = corpus(spark)
     planned = mixing.plan_mix(docs, shard_words=5000)
@@ -40,7 +76,7 @@ def test_each_source_comes_near_its_target(spark):
         taken[r.source] += r.mix_size * len(r.mix_draws)
         targets[r.source] = r.mix_target
     assert len(rows) == docs.count()
-    assert all(abs(taken[s] - targets[s]) <= 60 for s in targets)
+    assert all(abs(taken[s] - targets[s]) <= 0.01 * targets[s] for s in targets)
     assert sorted(map(str, mixing.plan_mix(docs.repartition(5), shard_words=5000).collect())) == sorted(map(str, rows))
     mixed = mixing.mixed_documents(docs, shard_words=5000)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.mix_draws) for r in rows)
