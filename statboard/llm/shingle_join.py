@@ -56,8 +56,9 @@ BLOCK = 256
 BLOCK_SHINGLES = 500_000
 #: Distinct shingles in a fragment when overlaps are counted.
 COUNTED = 4096
-#: Bits in the map of a document.
+#: Bits in the map of a document, and documents in a block of maps, which are much smaller than texts.
 MAP_BITS = 1024
+MAP_BLOCK = 8192
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -159,19 +160,24 @@ def _maps(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
-def _blocks(rows: Column) -> Column:
-    """Blocks for a family's rows: by their number, and by their shingles."""
+def _text_blocks(rows: Column) -> Column:
+    """Blocks for the texts of a family's rows: by their number, and by their shingles."""
     size = F.sum(F.when(rows, F.col("n_shingles")))
     return F.ceil(F.greatest(F.count_if(rows) / BLOCK, F.coalesce(size, F.lit(0)) / BLOCK_SHINGLES)).cast("int")
 
 
-def _tiles(families: DataFrame) -> DataFrame:
+def _map_blocks(rows: Column) -> Column:
+    """Blocks for the maps of a family's rows."""
+    return F.ceil(F.count_if(rows) / MAP_BLOCK).cast("int")
+
+
+def _tiles(families: DataFrame, blocks_of: Callable[[Column], Column]) -> DataFrame:
     """Groups (first, i, j) in which every open document of a family meets all others of it.
 
     ``families`` has ``first``, ``doc``, ``n_shingles`` and ``open``.  A small
     family is one group.
     """
-    blocks = families.groupBy("first").agg(_blocks(F.lit(True)).alias("blocks"), _blocks(F.col("open")).alias("open_blocks"))
+    blocks = families.groupBy("first").agg(blocks_of(F.lit(True)).alias("blocks"), blocks_of(F.col("open")).alias("open_blocks"))
     own = lambda n: F.pmod(F.xxhash64("doc"), F.greatest(F.col(n), F.lit(1))).cast("int")
     place = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
     rows = families.join(blocks.where("open_blocks > 0"), "first").withColumns({"own": own("blocks"), "own_open": own("open_blocks")})
@@ -224,7 +230,7 @@ def _links(families: DataFrame, maps: DataFrame, texts_of: Callable[[DataFrame],
     doc_type = families.schema["doc"].dataType
     link = StructType([StructField(c, doc_type) for c in "ab"])
     rows = families.join(maps, "doc").checkpoint()
-    large = rows.groupBy("first").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("first").checkpoint()
+    large = rows.groupBy("first").agg(_text_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("first").checkpoint()
     if large.isEmpty():
         found = rows.sparkSession.createDataFrame([], link)
         rows = rows.withColumn("open", F.lit(True))
@@ -243,15 +249,16 @@ def _links(families: DataFrame, maps: DataFrame, texts_of: Callable[[DataFrame],
 
     def with_partner(table: pa.Table) -> pa.Table:
         maps, sizes = _maps(table["map"]), table["n_shingles"].to_numpy()
-        pairs = np.vstack([may_be_similar(maps[i], sizes[i], maps, sizes, percent) for i in range(len(sizes))])
-        np.fill_diagonal(pairs, False)
-        is_open = table["open"].to_numpy()
-        # Pairs of which neither document is open are known already.
-        pairs &= is_open[:, None] | is_open
-        return table.select(["first", "doc", "n_shingles", "open"]).filter(pa.array(pairs.any(axis=1)))
+        is_open, kept = table["open"].to_numpy(), []
+        for i in range(len(sizes)):
+            # Pairs of which neither document is open are known already.
+            partners = may_be_similar(maps[i], sizes[i], maps, sizes, percent) & (is_open | is_open[i])
+            partners[i] = False
+            kept.append(partners.any())
+        return table.select(["first", "doc", "n_shingles", "open"]).filter(pa.array(kept, pa.bool_()))
 
     rows = rows.select("first", "doc", "n_shingles", "open", "map")
-    left = _tiles(rows).groupBy("first", "i", "j").applyInArrow(with_partner, possible).distinct().checkpoint()
+    left = _tiles(rows, _map_blocks).groupBy("first", "i", "j").applyInArrow(with_partner, possible).distinct().checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
@@ -260,7 +267,7 @@ def _links(families: DataFrame, maps: DataFrame, texts_of: Callable[[DataFrame],
         linked = np.flatnonzero(label != np.arange(len(sets)))
         return pa.table([table["doc"].take(linked), table["doc"].take(label[linked])], names=["a", "b"])
 
-    return found.unionByName(_tiles(left).join(texts_of(left), "doc").groupBy("first", "i", "j").applyInArrow(compare, link))
+    return found.unionByName(_tiles(left, _text_blocks).join(texts_of(left), "doc").groupBy("first", "i", "j").applyInArrow(compare, link))
 
 
 def near_duplicate_classes(

@@ -40,6 +40,7 @@ def near_copies(rng, groups, copies, words):
 @pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 256), (5, 80, 4)])
 def test_near_duplicate_classes_match_brute_force(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(shingle_join, "BLOCK", block)  # small blocks: families are cut
+    monkeypatch.setattr(shingle_join, "MAP_BLOCK", 2 * block)
     texts = near_copies(random.Random(words), 8, 12, 150)
     sets = []
     for t in texts:
