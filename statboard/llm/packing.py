@@ -1,8 +1,8 @@
 """Pack documents into training sequences of a fixed length, best fit first.
 
-A sequence may hold at most one document of each source and at most one of
-each group of duplicates, so that a model never sees copies, or one source
-only, in a single context.  Each open sequence ("bin") carries both sets as
+A sequence holds at most one document of each group of duplicates, and few
+of each source (one, unless large sources are split), so that a model never
+sees copies, or one source only, in a single context.  Each open sequence ("bin") carries both sets as
 bitmaps.  The bins are kept in the order of the room they have left; the
 search starts at the tightest bin that a document fits into and goes on to
 the next roomier one until it finds a bin without a conflict.  If there is
