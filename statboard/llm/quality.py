@@ -163,7 +163,7 @@ def score_quality(
             lines = [line for line in data.split(b"\n") if line.strip()]
             repeats = repeated_words(word_hashes(words)) if len(words) > WINDOW else 0
             failed = len(words) < LEAST_WORDS or 100 * repeats > MOST_REPEATED * len(words)
-            a, b = distances(n_chars, class_counts(counts), [w for w in data.lower().split()])
+            a, b = distances(n_chars, class_counts(counts), data.decode().lower().encode().split())
             near = (a is None or a <= CLASS_DISTANCE) and (b is None or b <= WORD_DISTANCE)
             rows.append(
                 (

@@ -54,6 +54,8 @@ ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"} | {kind: r
 #: What a part needs nearby: a secret needs to know whose or where, the others need a secret.
 COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
 ORDER = {kind: i for i, kind in enumerate(ROLES)}
+#: What tells a secret from a word of prose: an equals sign, quotes, a digit, a symbol or a capital inside.
+SECRET_LIKE = re.compile(r"=|[\"']?\x20*:\x20*(?:[\"']|\S*?(?:\d|[^\w\s.,;:!?()-]|[a-z][A-Z]))")
 
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
@@ -70,17 +72,26 @@ def certain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], ORDER[s[2]]))
 
 
+def _may_count(text: str, span: Span) -> bool:
+    """Whether a part can belong to a credential: assigned secrets must not read like prose."""
+    start, end, kind = span
+    if kind not in ("assign", "phrase"):
+        return True
+    return SECRET_LIKE.search(text, start, end) is not None
+
+
 def linked_weak_spans(text: str, certain: list[Span], reach: int = REACH) -> list[Span]:
     """Weak parts that have a complementary part within reach in their scope."""
     if ":" not in text and "=" not in text:  # every weak part holds one of them
         return []
     weak = [(*m.span(), kind) for kind, _, pattern in WEAK for m in pattern.finditer(text)]
+    weak = [s for s in weak if _may_count(text, s)]
     if not weak:
         return []
     breaks = [m.start() for m in BLANK_LINE.finditer(text)]
     # For each scope and role: the starts of its parts, and the furthest end up to each of them.
     parts: dict[tuple[int, str], tuple[list[int], list[int]]] = {}
-    for start, end, kind in sorted([*certain, *weak]):
+    for start, end, kind in sorted([*(s for s in certain if _may_count(text, s)), *weak]):
         starts, ends = parts.setdefault((bisect_left(breaks, start), ROLES[kind]), ([], []))
         starts.append(start)
         ends.append(max(end, ends[-1]) if ends else end)
@@ -89,8 +100,10 @@ def linked_weak_spans(text: str, certain: list[Span], reach: int = REACH) -> lis
         scope = bisect_left(breaks, start)
         for role in COMPLEMENTS[ROLES[kind]]:
             starts, ends = parts.get((scope, role), ([], []))
-            i = bisect_left(starts, start)
-            if (i and start - ends[i - 1] <= reach) or (i < len(starts) and starts[i] - end <= reach):
+            before = bisect_left(starts, start)
+            # What stands inside a link, such as the hash of a commit, says nothing about the link.
+            after = bisect_left(starts, end) if kind == "endpoint" else before
+            if (before and start - ends[before - 1] <= reach) or (after < len(starts) and starts[after] - end <= reach):
                 return True
         return False
 
@@ -109,7 +122,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``n_linked``, the number of weak parts reported; and ``spans``, all
     spans as ``kind:start:end`` in order of their start, in code points with
     the end exclusive.  A null text counts as empty; repeated rows give
-    repeated results.
+    repeated results.  Texts of any length are searched whole, and other
+    columns of ``docs`` play no part, whatever their names.
     """
 
     def scan(texts: list[bytes | None]):

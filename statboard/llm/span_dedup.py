@@ -1,9 +1,10 @@
 """Remove sentences that repeat a passage from elsewhere in the corpus.
 
-A passage is a run of consecutive sentences.  From every sentence on, the
-shortest run with enough words is hashed: two sentences or more, or a
-single one if it is long.  Sliding over all sentences this way finds a
-shared passage wherever it starts.  All hashes are joined across the
+A passage is a run of consecutive sentences.  A window of three sentences
+slides over every text, one sentence at a time, and each of its places is
+hashed.  So is the shortest run with enough words from every sentence on,
+because two long sentences, or many very short ones, are passages too, and
+every single sentence that is long.  All hashes are joined across the
 corpus, and the sentences of every run that isn't the first of its kind are
 removed.
 """
@@ -22,7 +23,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from statboard.llm.texts import mixed, table_at
 
-#: Words of a run, and of a single sentence that counts as a run.
+#: Sentences in the sliding window, and the words that it must hold.
+WINDOW = 3
+WINDOW_WORDS = 10
+#: Words of a run of any other number of sentences, and of a single sentence that counts as a run.
 RUN_WORDS = 25
 LONG_SENTENCE = 40
 
@@ -56,9 +60,11 @@ def passage_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     total = np.concatenate([[0], np.cumsum(lengths)])
     first = np.arange(n)
     last = np.maximum(np.searchsorted(total, total[:-1] + RUN_WORDS), first + 2) - 1
-    alone = lengths >= LONG_SENTENCE
-    last = np.concatenate([last, first[alone]])
-    first = np.concatenate([first, first[alone]])
+    alone = first[lengths >= LONG_SENTENCE]
+    held = total[np.minimum(first + WINDOW, n)] - total[:-1]
+    window = first[(held >= WINDOW_WORDS) & (last != first + WINDOW - 1)]
+    last = np.concatenate([last, alone, window + WINDOW - 1])
+    first = np.concatenate([first, alone, window])
     whole = last < n
     first, last = first[whole], last[whole]
     # A hash of any run from sums over all sentences: powers of an odd number weigh the places.
@@ -114,7 +120,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``repeats_of``, the sorted ids that have the removed passages first.
     "Earlier" means by id, then by place.  A null text stays null, a text
     made of repeats only becomes empty, and rows that repeat an id lose the
-    same sentences.
+    same sentences.  A row without an id stays as it is.  Texts of any length
+    are read whole, and other columns of ``docs`` play no part.
     """
     ranges = repeated_passages(docs, id_col, text_col).groupBy("doc").agg(
         F.collect_set(F.struct("first", "last")).alias("ranges"), F.sort_array(F.collect_set("origin")).alias("repeats_of")

@@ -13,6 +13,7 @@ Every vector is filed and every vector searches.  A list is cut into tiles
 of bounded size, each compared by one task, however many vectors it holds.
 Tiles return a count for each vector and a spanning forest of its links,
 never the pairs themselves.  Equal vectors are collapsed before the search.
+Vectors of each length have centroids and lists of their own.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from statboard.llm.graphs import spanning_labels
 from statboard.llm.texts import table_at
 from statboard.operators.components import linked_components
 
-#: Vectors that the centroids and codewords are fitted on, at most.
+#: Vectors of each length that the centroids and codewords are fitted on, at most.
 SAMPLE = 16_384
 #: Lists that a search looks into.
 PROBES = 8
@@ -38,6 +39,12 @@ CODEWORDS = 64
 TILE = 2_000
 
 
+def to_unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, whatever their size; the first step is exact and keeps squares in range."""
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1))[1][:, None])
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def nearest(x: np.ndarray, centres: np.ndarray, k: int = 1) -> np.ndarray:
     """Indexes of the k nearest centres of each row of x, the nearest first."""
     distance = (centres * centres).sum(axis=1) - 2 * x @ centres.T
@@ -91,74 +98,75 @@ def link_vectors(
     Returns one row per vector: the id, ``n_links`` (other vectors found
     with at least this cosine), ``component_id`` (the smallest id that links
     lead to) and ``kept``, whether it is that one.  Vectors that are null,
-    zero or empty, that hold null or non-finite parts, or that differ in
-    length from most others link with nothing.  All links reported are
-    exact; how many are found depends on ``probes``.
+    zero or empty, or that hold null or non-finite parts, link with nothing;
+    others only with vectors of their own length.  Rows that repeat an id
+    count one by one.  All links reported are exact; how many are found
+    depends on ``probes``.  Other columns of ``vectors`` play no part.
     """
     spark = vectors.sparkSession
     v = F.transform(vector_col, lambda x: x.cast("double"))
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_col).alias("id"), v.alias("v"), usable.alias("usable"))
-    lengths = rows.where("usable").groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    alone = vectors.select(id_col, F.lit(0).cast("bigint").alias("n_links"), F.col(id_col).alias("component_id"))
-    if lengths is None:
-        return alone.withColumn("kept", F.lit(True))
-    size = lengths.d
-
-    keyed = rows.withColumn("key", F.when(F.col("usable") & (F.size("v") == size), F.struct(F.xxhash64("v"), F.xxhash64(F.reverse("v")))))
+    keyed = rows.withColumn("key", F.when(F.col("usable"), F.struct(F.size("v").alias("size"), F.xxhash64("v"), F.xxhash64(F.reverse("v")))))
     classes = keyed.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
     classes = classes.checkpoint()
-    n = classes.count()
+    counts = {r["size"]: r["count"] for r in classes.groupBy("key.size").count().collect()}
+    if not counts:
+        alone = vectors.select(id_col, F.lit(0).cast("bigint").alias("n_links"), F.col(id_col).alias("component_id"))
+        return alone.withColumn("kept", F.lit(True))
 
-    drawn = classes.select("v", F.xxhash64("id", F.lit("sample")).alias("h")).orderBy("h").limit(SAMPLE).collect()
-    sample = np.array([r.v for r in drawn])
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    quantiser = spark.sparkContext.broadcast(Quantiser(sample, max(1, min(int(np.sqrt(n)), len(sample) // 16))))
+    quantisers = {}
+    for size, n in counts.items():
+        drawn = classes.where(F.col("key.size") == size).select("v", F.xxhash64("id", F.lit("sample")).alias("h")).orderBy("h").limit(SAMPLE)
+        sample = to_unit(np.array([r.v for r in drawn.collect()]))
+        quantisers[size] = Quantiser(sample, max(1, min(int(np.sqrt(n)), len(sample) // 16)))
+    quantisers = spark.sparkContext.broadcast(quantisers)
 
     def file(batches):
-        q = quantiser.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.array(batch.column(2).flatten()).reshape(-1, size)
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            lists = nearest(x, q.centres, min(probes, len(q.centres)))
-            codes, errors = q.encode(x, lists[:, 0])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), batch.column(1), pa.array([r.tobytes() for r in x], pa.binary()),
-                    pa.array(lists.astype(np.int32).tolist(), pa.list_(pa.int32())),
-                    pa.array([r.tobytes() for r in codes], pa.binary()), pa.array(errors, pa.float64()),
-                ],
-                names=["id", "copies", "x", "lists", "codes", "error"],
-            )
+            sizes = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                part, q = batch.filter(pa.array(sizes == size)), quantisers.value[size]
+                x = to_unit(np.array(part.column(2).flatten()).reshape(-1, size))
+                lists = nearest(x, q.centres, min(probes, len(q.centres)))
+                codes, errors = q.encode(x, lists[:, 0])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0), part.column(1), pa.array(np.full(len(x), size), pa.int32()),
+                        pa.array([r.tobytes() for r in x], pa.binary()),
+                        pa.array(lists.astype(np.int32).tolist(), pa.list_(pa.int32())),
+                        pa.array([r.tobytes() for r in codes], pa.binary()), pa.array(errors, pa.float64()),
+                    ],
+                    names=["id", "copies", "size", "x", "lists", "codes", "error"],
+                )
 
     id_type = vectors.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, copies bigint, x binary, lists array<int>, codes binary, error double"
+    schema = f"id {id_type}, copies bigint, size int, x binary, lists array<int>, codes binary, error double"
     filed = classes.select("id", "copies", "v").mapInArrow(file, schema).checkpoint()
 
     # How many tiles each list needs to each side; one row for each list.
-    per_list = filed.select(F.posexplode("lists").alias("probe", "list")).groupBy("list").agg(
+    per_list = filed.select("size", F.posexplode("lists").alias("probe", "list")).groupBy("size", "list").agg(
         F.count_if(F.col("probe") == 0).alias("held"), F.count(F.lit(1)).alias("seeking")
     )
     tiles = per_list.where("held > 0").select(
-        "list", F.ceil(F.col("held") / TILE).cast("int").alias("down"), F.ceil(F.col("seeking") / TILE).cast("int").alias("across")
+        "size", "list", F.ceil(F.col("held") / TILE).cast("int").alias("down"), F.ceil(F.col("seeking") / TILE).cast("int").alias("across")
     )
-    entries = filed.select("*", F.posexplode("lists").alias("probe", "list")).join(F.broadcast(tiles), "list")
+    entries = filed.select("*", F.posexplode("lists").alias("probe", "list")).join(F.broadcast(tiles), ["size", "list"])
 
     def dealt(role: str, own: str, other: str):
         place = F.pmod(F.xxhash64("id", F.lit(role)), F.col(own)).cast("int")
         sides = {own: place, other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
         columns = [sides[c].alias(f"tile_{c}") for c in ("down", "across")]
         return entries.where("probe = 0" if role == "held" else "true").select(
-            "list", *columns, F.lit(role == "held").alias("held"), "id", "copies", "x", "lists", "codes", "error"
+            "size", "list", *columns, F.lit(role == "held").alias("held"), "id", "copies", "x", "lists", "codes", "error"
         )
 
     reach = np.sqrt(2 - 2 * cosine)
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        q, home = quantiser.value, key[0].as_py()
+        size, home = key[0].as_py(), key[1].as_py()
+        q = quantisers.value[size]
         held, seeking = (table.filter(f) for f in (table["held"], pc.invert(table["held"])))
         counts: dict = {}
         if held.num_rows and seeking.num_rows:
@@ -195,7 +203,7 @@ def link_vectors(
     found = (
         dealt("held", "down", "across")
         .unionByName(dealt("seeking", "across", "down"))
-        .groupBy("list", "tile_down", "tile_across")
+        .groupBy("size", "list", "tile_down", "tile_across")
         .applyInArrow(compare, f"id {id_type}, links bigint, to {id_type}")
         .checkpoint()
     )

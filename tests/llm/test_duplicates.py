@@ -125,7 +125,7 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     x = np.vstack([base, base[:40] + 0.1 * rng.normal(size=(40, 16)), base[0] + 0.2 * rng.normal(size=(150, 16)), base[:5]])
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.9) & ~np.eye(len(x), dtype=bool)
-    odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0]]
+    odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0], [1.0, 2.0, 0.0]]
     rows = [*enumerate(x.tolist()), *enumerate(odd, start=len(x))]
     vectors = spark.createDataFrame(rows, "vec_id int, embedding array<double>").selectExpr("*", "1 AS id", "2 AS list")
     got = {r.vec_id: r for r in vector_dedup.link_vectors(vectors).collect()}
@@ -136,3 +136,37 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(x), len(rows)))
     assert np.mean([got[i].component_id == want[i] for i in want]) > 0.95
     assert vector_dedup.link_vectors(vectors.limit(0)).collect() == []
+
+
+def test_vectors_of_every_length_and_size_link(spark):
+    rows = [[1.0, 2.0], [1.0, 2.1], [1e200, 2e200], [5e-324, 1e-323], [1e-200, -1e-200], [3.0], [-4.0], [7.0], *([float(i), 1.0, 0.0] for i in range(-3, 0))]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id int, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_vectors(vectors).collect()}
+    assert got == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 4: (0, 4), 5: (1, 5), 6: (0, 6), 7: (1, 5), 8: (1, 8), 9: (2, 8), 10: (1, 8)}
+
+
+def test_repeated_sentences_match_brute_force(spark):
+    # Made-up sentences of one to thirty words, many of them repeated.
+    rng = random.Random(6)
+    known = [" ".join(f"w{rng.randrange(10**4)}" for _ in range(rng.choice([1, 2, 3, 6, 15, 30, 45]))) + "." for _ in range(40)]
+    texts = []
+    for _ in range(80):
+        at = rng.randrange(len(known))
+        texts.append([*known[at : at + rng.randrange(1, 9)], *rng.sample(known, 3)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").selectExpr("*", "1 AS doc", "2 AS run")
+    got = {r.doc_id: (r.n_removed, r.text) for r in span_dedup.drop_repeated_passages(docs).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        gone = set()
+        lengths = [len(s.split()) for s in text]
+        for a in range(len(text)):
+            # Three sentences, one long one, and the shortest run of two or more with enough words.
+            enough = [b for b in range(a + 2, len(text) + 1) if sum(lengths[a:b]) >= span_dedup.RUN_WORDS][:1]
+            three = [a + 3] if a + 3 <= len(text) and sum(lengths[a : a + 3]) >= span_dedup.WINDOW_WORDS else []
+            for b in {*enough, *three, *([a + 1] if lengths[a] >= span_dedup.LONG_SENTENCE else [])}:
+                run = tuple(text[a:b])
+                gone |= set(range(a, b)) if run in seen else set()
+                seen.add(run)
+        assert got[i] == (len(gone), got[i][1]), i
+        assert got[i][1].split() == " ".join(s for k, s in enumerate(text) if k not in gone).split()
+    assert span_dedup.drop_repeated_passages(docs.limit(0)).collect() == []
