@@ -12,8 +12,10 @@ A source with more documents than there are bins would leave bins half
 empty.  ``split_large_sources`` gives such a source several bits, so that a
 bin may hold several of its documents, though not any number of them.
 
-Duplicates are texts with the same words, and near copies: the classes of
-documents that share four fifths of their five-word shingles.
+Duplicates are texts with the same words, and near copies: documents that
+share four fifths of their five-word shingles, directly or through others
+that are packed with them.  Only documents of one group can meet in a bin, so
+near copies are looked for there, where the texts already are.
 
 Documents longer than a bin are cut between words: full pieces fill bins of
 their own and the rest is packed like any other document.
@@ -28,14 +30,14 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from statboard.llm.shingle_join import classes_of_copies, row_key
+from statboard.llm.shingle_join import shingle_set
 from statboard.llm.texts import WORD, table_at
-from statboard.operators.joins import broadcast_if_bounded
 
 #: Words in a sequence.
 CAPACITY = 2048
@@ -87,6 +89,48 @@ def source_bits(sources: list[str | None], bins: int | None = None) -> list[int]
     return found
 
 
+def classes_among(texts: list[bytes], words: int = 5, percent: int = 80) -> list[int]:
+    """The class of near copies that each text belongs to, as the index of one of its texts.
+
+    Texts are linked if their sets of ``words``-word shingles, in lower case
+    (A-Z), have a Jaccard similarity of ``percent`` in a hundred or more.
+    """
+    seen: dict[bytes, int] = {}
+    sets = [shingle_set(t, words) for t in texts]
+    same = [seen.setdefault(s.tobytes(), i) for i, s in enumerate(sets)]
+    if len(seen) < 2:
+        return same
+    distinct = np.fromiter(seen.values(), np.intp, len(seen))
+    sizes = np.array([len(sets[i]) for i in distinct])
+    owner = np.repeat(np.arange(len(distinct)), sizes)
+    _, shingle, uses = np.unique(np.concatenate([sets[i] for i in distinct]), return_inverse=True, return_counts=True)
+    # A near copy has most of its shingles in common with other texts, which few texts have.
+    common = uses[shingle] > 1
+    waiting = 100 * np.bincount(owner[common], minlength=len(distinct)) >= percent * sizes
+    common &= waiting[owner]
+    owner, shingle = owner[common], shingle[common]
+    held = np.split(shingle, np.searchsorted(owner, np.arange(1, len(distinct))))
+    label = np.arange(len(distinct))
+    marked = np.zeros(len(uses), bool)
+    for first in np.flatnonzero(waiting):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        while reached:
+            # Only texts that no class has reached yet are compared with the next one of this class.
+            one = reached.pop()
+            marked[held[one]] = True
+            shared = np.bincount(owner[marked[shingle]], minlength=len(distinct))
+            marked[held[one]] = False
+            near = np.flatnonzero(waiting & (100 * shared >= percent * (sizes + sizes[one] - shared)))
+            if len(near):
+                label[near], waiting[near] = first, False
+                reached += near.tolist()
+                left = waiting[owner]
+                owner, shingle = owner[left], shingle[left]
+    of_set = dict(zip(distinct.tolist(), distinct[label].tolist(), strict=True))
+    return [of_set[i] for i in same]
+
+
 def pieces(text: bytes, capacity: int) -> list[tuple[int, int, bytes]]:
     """(first word, words, text) of the parts of a text that fit into a bin; joined they are the text."""
     starts = [m.start() for m in _WORD.finditer(text)]
@@ -124,12 +168,7 @@ def pack_documents(
         F.col(id_col).alias("doc"),
         F.col(source_col).cast("string").alias("source"),
         F.col(text_col).cast("binary").alias("utf8"),
-        row_key(id_col, text_col).alias("row"),
     )
-    if near_copies:
-        rows = rows.join(broadcast_if_bounded(classes_of_copies(docs, id_col, text_col))[0], "row", "left").drop("row")
-    else:
-        rows = rows.drop("row").withColumn("copies", F.lit(None).cast("bigint"))
     schema = StructType(
         [
             StructField("bin_id", LongType()),
@@ -144,9 +183,10 @@ def pack_documents(
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         copies: dict[bytes | int, int] = {}
         items = []
-        columns = [table[c].to_pylist() for c in ("source", "utf8", "copies")]
-        for row, (source, text, near) in enumerate(zip(*columns, strict=True)):
-            copy_bits = 1 << copies.setdefault(b" ".join(text.lower().split()) if near is None else near, len(copies))
+        sources, texts = (table[c].to_pylist() for c in ("source", "utf8"))
+        classes = classes_among(texts) if near_copies else [b" ".join(t.lower().split()) for t in texts]
+        for row, (source, text, alike) in enumerate(zip(sources, texts, classes, strict=True)):
+            copy_bits = 1 << copies.setdefault(alike, len(copies))
             items += [(n, source, copy_bits, row, first, part) for first, n, part in pieces(text, capacity)]
         items.sort(key=lambda i: (-i[0], i[5], i[4]))  # large ones first; ties by content
         shared = [i for i in items if i[0] < capacity]  # full pieces have a bin of their own

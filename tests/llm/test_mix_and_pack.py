@@ -107,6 +107,31 @@ def test_near_copies_never_share_a_bin(spark):
     assert packing.pack_documents(docs).select("bin_id").distinct().count() == 12
 
 
+def test_classes_among_texts_equal_those_of_all_pairs():
+    rng = random.Random(5)
+    texts = [b"", b"One two", b"one  two", b"one three"]
+    for family in range(40):
+        words = [f"{family}w{rng.randrange(80)}" for _ in range(rng.randrange(8, 120))]
+        for _ in range(rng.randrange(1, 12)):
+            # Each text changes the one before, so that the ends of a chain are no near copies.
+            words = [w if rng.random() > 0.015 else f"x{rng.randrange(10**6)}" for w in words]
+            texts.append(" ".join(words + ["a shared closing line that everybody has"] * rng.randrange(2)).encode())
+    rng.shuffle(texts)
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))})
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                label = [label[j] if x == label[i] else x for x in label]
+    found = packing.classes_among(texts)
+    assert len(set(label)) < len(texts) - 20
+    assert len(set(found)) == len(set(label)) == len(set(zip(found, label, strict=True)))
+    assert packing.classes_among([]) == []
+
+
 def test_a_document_goes_to_the_tightest_bin_without_a_conflict():
     # Sizes with source and duplicate bits; bins have 10 words.  The third item fits bin 0 exactly
     # but shares its source, and the last one fits bin 1 exactly but is a duplicate there.
