@@ -28,6 +28,8 @@ def possible_same_person(persons: DataFrame) -> DataFrame:
     names meet only where a half, their lengths and the years agree, and are
     compared exactly there.  That is done once for each name and year,
     however many people share them; their ids are attached afterwards.
+    All sides of the joins grow with the people, and more than Spark expects
+    of them, so none is broadcast.
 
     Returns ``id_a``, ``id_b`` (the lower id first) and ``edits``, 0 if the
     pair has rows with equal names, else 1.  Rows without an id, a birth year
@@ -48,10 +50,10 @@ def possible_same_person(persons: DataFrame) -> DataFrame:
     looked_up = F.array(*[half for n in (length, length - 1) for shift in (-1, 0, 1) for half in _halves(n, F.col("born") + shift)])
     looking = names.select(F.struct("name", "born").alias("b"), F.explode(looked_up).alias("key"))
     edits = F.levenshtein("a.name", "b.name", 1)
-    near = waiting.join(looking, "key").select("a", "b", edits.alias("edits")).where("edits >= 0").distinct()
+    near = waiting.join(looking.hint("merge"), "key").select("a", "b", edits.alias("edits")).where("edits >= 0").distinct()
 
     def holders(side: str) -> DataFrame:
-        return known.select(F.struct("name", "born").alias(side), F.col("id").alias(f"id_of_{side}"))
+        return known.select(F.struct("name", "born").alias(side), F.col("id").alias(f"id_of_{side}")).hint("merge")
 
     pairs = near.join(holders("a"), "a").join(holders("b"), "b").where("id_of_a <> id_of_b")
     lower, higher = F.least("id_of_a", "id_of_b"), F.greatest("id_of_a", "id_of_b")

@@ -46,6 +46,13 @@ def test_possible_same_person_matches_all_pairs(spark):
     assert possible_same_person(table.limit(0)).collect() == []
 
 
+def test_people_are_matched_without_broadcasts(spark):
+    table = spark.createDataFrame([("p1", None, None, "Al", "Berg", 1950), ("p2", None, None, "Al", "Borg", 1951)], PERSONS)
+    pairs = possible_same_person(table)
+    assert "Broadcast" not in pairs._jdf.queryExecution().sparkPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("p1", "p2", 1)]
+
+
 def exact_influence(rows):
     games = {}
     for player, year, team, played in rows:
