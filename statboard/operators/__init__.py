@@ -13,6 +13,7 @@ from statboard.operators.joins import (
     left_join_spreading_nulls,
     lookup,
     salted_left_join,
+    split_by_keys,
 )
 from statboard.operators.ranking import ranking_order, sort_ranked, top_k, top_k_per_group
 from statboard.operators.tables import (
@@ -41,6 +42,7 @@ __all__ = [
     "salted_left_join",
     "set_by_key",
     "sort_ranked",
+    "split_by_keys",
     "sum_by_key",
     "summarize",
     "top_k",

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statboard.operators.joins import BROADCAST_ROWS, has_at_most
+from statboard.operators.joins import BROADCAST_ROWS, has_at_most, split_by_keys
 from statboard.plans.hockey import (
     AWARDS,
     CAREER_SQL,
@@ -69,21 +69,32 @@ def apply_revisions(
     ``last_revision_id`` it has.
 
     Deciding revisions that are proven few are broadcast into the scans of
-    the lines, so no stat line is shuffled.  Otherwise both sides are
-    shuffled on the line key; adaptive execution splits what is uneven.
+    the lines, so no stat line is shuffled.  Otherwise only lines that a
+    revision may name are shuffled, once, and meet the revisions in a full
+    join; adaptive execution splits what is uneven.
     """
     deciders = deciding_revisions(revisions, key).select(
         F.struct(*key).alias("_key"),
         F.struct("revision_id", "op", "G", "A").alias("_rev"),
     )
     deciders = deciders.checkpoint()  # used twice below
-    if has_at_most(deciders, max_rows):
-        deciders = F.broadcast(deciders)
     line_key = F.struct(*key)
     if "last_revision_id" not in lines.columns:
         lines = lines.withColumn("last_revision_id", F.lit(None).cast("bigint"))
     revised = F.col("_rev").isNotNull()
     changes = {"G": F.col("_rev.G"), "A": F.col("_rev.A"), "last_revision_id": F.col("_rev.revision_id")}
+    if not has_at_most(deciders, max_rows):
+        named, others = split_by_keys(lines, line_key, deciders.select("_key"), max_rows)
+        rows = named.select(line_key.alias("_line"), F.struct(*lines.columns).alias("_row"))
+        values = {k: F.coalesce(F.col("_row")[k], F.col("_key")[k]) for k in key}
+        values |= {c: F.when(revised, changed).otherwise(F.col("_row")[c]) for c, changed in changes.items()}
+        merged = (
+            rows.join(deciders.hint("merge"), F.col("_line") == F.col("_key"), "full")
+            .where(~revised | (F.col("_rev.op") != "delete"))
+            .select(*[values.get(f.name, F.col("_row")[f.name]).cast(f.dataType).alias(f.name) for f in lines.schema])
+        )
+        return others.unionByName(merged)
+    deciders = F.broadcast(deciders)
     current = (
         lines.withColumn("_line", line_key)
         .join(deciders, F.col("_line") == F.col("_key"), "left")

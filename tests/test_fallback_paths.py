@@ -145,3 +145,28 @@ def test_hot_rows_are_joined_without_a_shuffle(spark):
     plan = left_join_hot_keys_apart(people, lines, "id", "pid")._jdf.queryExecution().sparkPlan().toString()
     in_place = plan[: plan.index("LeftOuter")]
     assert "BroadcastHashJoin" in in_place and "Inner" in in_place
+
+
+def test_rows_without_a_key_are_told_apart(spark):
+    from pyspark.sql import functions as F
+
+    from statboard.operators.joins import split_by_keys
+
+    df = spark.range(20_000).selectExpr("if(id % 50 = 0, NULL, concat('p', id)) AS player", "id % 7 AS year", "id")
+    key = F.struct("player", "year")
+    keys = df.where("id % 100 < 2").select(key.alias("key"))
+    may_match, others = split_by_keys(df, key, keys)
+    assert _sorted(may_match.unionByName(others)) == _sorted(df)
+    assert others.join(keys, key == F.col("key"), "left_semi").isEmpty()
+    assert others.count() > 17_000
+    everything, nothing = split_by_keys(df, key, keys, max_rows=0)
+    assert everything.count() == 20_000 and nothing.isEmpty()
+
+
+def test_revision_merge_shuffles_only_lines_that_may_be_revised(spark, odd):
+    lines = read_source(spark, odd, SCORING)
+    revisions = read_source(spark, odd, REVISIONS)
+    split = apply_revisions(lines, revisions, max_rows=100)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" in plan and "LeftSemi" not in plan
+    assert _sorted(split) == _sorted(apply_revisions(lines, revisions))
