@@ -140,9 +140,23 @@ def quarantine_bad_goals_at(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Stat lines that one task looks for repeats in.
+LINES_PER_TASK = 1_000_000
+
+
+def distinct_lines(scoring: DataFrame, per_task: int = LINES_PER_TASK) -> DataFrame:
+    """Stat lines with exact repeats removed, one copy kept.
+
+    Nearly all lines differ, so a task keeps nearly all that it reads in
+    memory.  Lines are therefore dealt out by their hash first, to as many
+    tasks as their number asks for.
+    """
+    return scoring.repartition(scoring.count() // per_task + 1, *scoring.columns).dropDuplicates()
+
+
 def dedupe_scoring_lines_at(spark: SparkSession, folder: str) -> DataFrame:
     """Stat lines with exact repeats removed, one copy kept."""
-    return read_source(spark, folder, SCORING).dropDuplicates()
+    return distinct_lines(read_source(spark, folder, SCORING))
 
 
 def late_lines(scoring: DataFrame) -> DataFrame:

@@ -170,3 +170,11 @@ def test_revision_merge_shuffles_only_lines_that_may_be_revised(spark, odd):
     plan = split._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" in plan and "LeftSemi" not in plan
     assert _sorted(split) == _sorted(apply_revisions(lines, revisions))
+
+
+def test_repeats_are_looked_for_in_more_tasks_as_lines_grow(spark):
+    from statboard.plans.lines import distinct_lines
+
+    lines = spark.range(1000).selectExpr("if(id % 3 = 0, NULL, id % 300) AS n", "'x' AS t")
+    assert _sorted(distinct_lines(lines, per_task=100)) == _sorted(lines.distinct())
+    assert distinct_lines(lines, per_task=100).rdd.getNumPartitions() == 11
