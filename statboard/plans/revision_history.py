@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statboard.operators.joins import broadcast_if_bounded
+from statboard.operators.joins import broadcast_if_bounded, split_by_keys
 from statboard.plans.hockey import LINE_KEY, REVISIONS, SCORING, read_source
 from statboard.plans.revisions import apply_revisions
 
@@ -68,8 +68,9 @@ def scoring_changes(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     after.  Lines that no revision names are the same in both, so they are
     left out before anything is shuffled.
     """
-    named, _ = broadcast_if_bounded(revisions.select(F.struct(*LINE_KEY).alias("_key")).distinct())
-    before = lines.join(named, F.struct(*LINE_KEY) == F.col("_key"), "left_semi").checkpoint()
+    named, few = broadcast_if_bounded(revisions.select(F.struct(*LINE_KEY).alias("_key")).distinct().checkpoint())
+    may_change = lines if few else split_by_keys(lines, F.struct(*LINE_KEY), named)[0]
+    before = may_change.join(named, F.struct(*LINE_KEY) == F.col("_key"), "left_semi").checkpoint()
     after = apply_revisions(before, revisions).select(lines.columns)
     copies = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
     return copies.groupBy(*lines.columns).agg(F.sum("change").alias("change")).where("change <> 0")
