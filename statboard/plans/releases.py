@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statboard.functions.columns import goal_value
+from statboard.operators.joins import split_by_keys
 from statboard.plans.hockey import GOAL_VALUE_SQL, LINE_KEY, REVISIONS, SCORING, read_source
 from statboard.plans.revisions import deciding_revisions
 from statboard.sources.scratch import shared_folder
@@ -25,18 +26,24 @@ def settle_lines(scoring: DataFrame, revisions: DataFrame) -> DataFrame:
     how often the line was received, 0 if a revision added it; ``change``,
     ``revised``, ``added`` or null; ``outcome``; and ``reason``, why a line
     was set aside.  Lines and revisions meet in one join on the line key,
-    null equal to null.
+    null equal to null; lines that surely no revision names stay out of it.
     """
-    received = scoring.groupBy(*scoring.columns).agg(F.count(F.lit(1)).alias("copies"))
-    lines = received.select(F.struct(*LINE_KEY).alias("_line"), F.struct(*received.columns).alias("_row"))
     deciders = deciding_revisions(revisions).select(F.struct(*LINE_KEY).alias("_key"), F.struct("op", "G", "A").alias("_rev"))
+    deciders = deciders.checkpoint()
+
+    def received(lines: DataFrame) -> DataFrame:
+        counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+        return counted.select(F.struct(*LINE_KEY).alias("_line"), F.struct(*counted.columns).alias("_row"))
+
+    may_be_named, others = split_by_keys(scoring, F.struct(*LINE_KEY), deciders.select("_key"))
+    joined = received(may_be_named).join(deciders, F.col("_line") == F.col("_key"), "full")
     there, named, deletes = F.col("_row").isNotNull(), F.col("_rev").isNotNull(), F.col("_rev.op") == "delete"
     change = F.when(named & there & ~deletes, "revised").when(named & ~there, "added")
     values = {k: F.coalesce(F.col("_row")[k], F.col("_key")[k]) for k in LINE_KEY}
     values |= {c: F.when(change.isNotNull(), F.col("_rev")[c]).otherwise(F.col("_row")[c]) for c in ("G", "A")}
     unreadable = F.col("G").isNotNull() & F.col("goals").isNull()
     return (
-        lines.join(deciders, F.col("_line") == F.col("_key"), "full")
+        joined.unionByName(received(others), allowMissingColumns=True)
         .where(there | ~deletes)
         .select(
             *[values.get(f.name, F.col("_row")[f.name]).cast(f.dataType).alias(f.name) for f in scoring.schema],

@@ -29,6 +29,12 @@ def test_a_rerun_replaces_the_release(spark, odd):
     assert [r.year for r in again.select("year").distinct().collect()] == [latest]
 
 
+def test_lines_that_no_revision_names_stay_out_of_the_join(spark, odd):
+    settled = releases.settle_lines(read_source(spark, odd, SCORING), read_source(spark, odd, REVISIONS))
+    plan = settled._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan[: plan.index("FullOuter")]
+
+
 def test_tables_without_rows_give_none(spark, odd):
     persons, scoring, awards, revisions = (read_source(spark, odd, t).limit(0) for t in (PERSONS, SCORING, AWARDS, REVISIONS))
     path = shared_folder(spark, "release-test")
