@@ -46,7 +46,7 @@ from pyspark.sql.types import StructField, StructType
 from statboard.llm.graphs import spanning_labels
 from statboard.llm.texts import map_texts, mixed, run_hashes, table_at, word_hashes
 from statboard.operators.components import linked_components
-from statboard.operators.joins import broadcast_if_bounded
+from statboard.operators.joins import filter_by_keys
 
 #: Each size level reaches this many times the size of the one below.
 LEVEL = 1.5
@@ -306,7 +306,7 @@ def near_duplicate_classes(
     # One of each set of equal documents goes on; the others are few, or they are joined away.
     texts = docs.select(id_col, text_col)
     copies = described.join(same.select(F.col("rep").alias("doc")), "doc", "left_anti").select(F.col("doc").alias(id_col))
-    distinct = texts.join(broadcast_if_bounded(copies.checkpoint())[0], id_col, "left_anti")
+    distinct = filter_by_keys(texts, id_col, copies.checkpoint(), among=False)
     # Dealt out by hash once, for the grouping and for the join.  A document puts one row into a
     # group and very many into the table, so no group is a large part of it.
     hashed = (
@@ -319,8 +319,8 @@ def near_duplicate_classes(
 
     def texts_of(rows: DataFrame) -> DataFrame:
         """(doc, utf8) of the documents in ``rows``."""
-        wanted, _ = broadcast_if_bounded(rows.select(F.col("doc").alias(id_col)).distinct().checkpoint())
-        found = texts.join(wanted, id_col, "left_semi").groupBy(F.col(id_col).alias("doc"))
+        wanted = rows.select(F.col("doc").alias(id_col)).distinct().checkpoint()
+        found = filter_by_keys(texts, id_col, wanted).groupBy(F.col(id_col).alias("doc"))
         return found.agg(F.min(F.col(text_col).cast("binary")).alias("utf8"))
 
     maps = same.select(F.col("rep").alias("doc"), "n_shingles", "map")

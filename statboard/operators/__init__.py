@@ -7,6 +7,7 @@ settings alone and never collect data to the driver.
 from statboard.operators.components import connected_components
 from statboard.operators.joins import (
     broadcast_if_bounded,
+    filter_by_keys,
     has_at_most,
     hot_keys,
     left_join_hot_keys_apart,
@@ -31,6 +32,7 @@ __all__ = [
     "connected_components",
     "count_by_key",
     "distinct_rows",
+    "filter_by_keys",
     "first_by_key",
     "has_at_most",
     "hot_keys",

@@ -163,6 +163,18 @@ def test_rows_without_a_key_are_told_apart(spark):
     assert everything.count() == 20_000 and nothing.isEmpty()
 
 
+def test_rows_without_a_sought_key_are_not_shuffled(spark):
+    from statboard.operators.joins import filter_by_keys
+
+    df = spark.range(20_000).selectExpr("if(id % 50 = 0, NULL, id % 9000) AS doc", "id AS text")
+    keys = spark.range(0, 9000, 90).selectExpr("id AS doc").checkpoint()
+    for among, kind in ((True, "left_semi"), (False, "left_anti")):
+        found = filter_by_keys(df, "doc", keys, among, max_rows=10)
+        assert _sorted(found) == _sorted(df.join(keys, "doc", kind)) == _sorted(filter_by_keys(df, "doc", keys, among))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "_bits" in plan and "strategy=broadcast" in plan
+
+
 def test_revision_merge_shuffles_only_lines_that_may_be_revised(spark, odd):
     lines = read_source(spark, odd, SCORING)
     revisions = read_source(spark, odd, REVISIONS)
