@@ -22,23 +22,31 @@ SPAN = 10
 SUMMARY_SIZE = 12
 
 
-def goals_rollup(scoring: DataFrame) -> DataFrame:
+#: Stat lines whose sums, at all levels, one task of :func:`goals_rollup` holds.
+ROLLUP_LINES = 250_000
+
+
+def goals_rollup(scoring: DataFrame, per_task: int = ROLLUP_LINES) -> DataFrame:
     """Goals per league, season and team, with subtotals.
 
     ``level`` is 0 for a team's season, 1 for a league's season, 2 for a
     league and 3 for everything; it tells a subtotal from lines whose league
-    or team is null.  Lines are read once and summed per player first, so
-    only these sums are repeated for the levels.
+    or team is null.  Lines are summed per player first, so only these sums
+    are repeated for the levels.  All sums of a player then meet in one task,
+    which makes them distinct at every level; there are as many tasks as the
+    number of lines asks for.
     """
-    per_player = scoring.groupBy("lgID", "year", "tmID", "playerID").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(goal_value("G")).alias("goals")
-    )
-    totals = per_player.rollup("lgID", "year", "tmID").agg(
-        F.bit_count(F.grouping_id()).cast("int").alias("level"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct("playerID").alias("players"),
-        F.sum("goals").alias("goals"),
-    )
+    tasks = scoring.count() // per_task + 1
+    keys = ["lgID", "year", "tmID"]
+    sums = F.sum("lines").alias("lines"), F.sum("goals").alias("goals")
+    lines = scoring.select(*keys, "playerID", goal_value("G").alias("goals")).repartition(tasks, *keys, "playerID")
+    per_player = lines.groupBy(*keys, "playerID").agg(F.count(F.lit(1)).alias("lines"), F.sum("goals").alias("goals"))
+    levels = [
+        F.struct(F.lit(level).alias("level"), *[(F.col(k) if i < 3 - level else F.lit(None)).alias(k) for i, k in enumerate(keys)])
+        for level in range(4)
+    ]
+    repeated = per_player.repartition(tasks, "playerID").select("playerID", "lines", "goals", F.inline(F.array(*levels)))
+    totals = repeated.groupBy("level", *keys, "playerID").agg(*sums).groupBy("level", *keys).agg(*sums, F.count("playerID").alias("players"))
     return totals.select("lgID", "year", "tmID", "level", "lines", "players", "goals")
 
 

@@ -87,3 +87,17 @@ def test_players_over_years_are_close(spark, sf001, odd):
         want = {(team, year): n for team, year, n in duckdb_rows(folder, PLAYERS_OVER_YEARS_SQL)}
         got = {(r.tmID, r.year): r.players for r in players_over_years_at(spark, folder).collect()}
         assert got.keys() == want.keys() and all(abs(got[k] - n) <= 0.1 * n for k, n in want.items())
+
+
+def test_rollup_spreads_over_tasks_as_lines_grow(spark):
+    from statboard.plans.rosters import goals_rollup
+
+    lines = spark.range(2000).selectExpr(
+        "if(id % 3 = 0, NULL, concat('L', id % 2)) AS lgID", "cast(id % 5 AS int) AS year",
+        "if(id % 11 = 0, NULL, concat('T', id % 7)) AS tmID", "if(id % 13 = 0, NULL, id % 90) AS playerID", "'2' AS G",
+    )
+    spread = goals_rollup(lines, per_task=100)
+    assert sorted(spread.collect(), key=str) == sorted(goals_rollup(lines).collect(), key=str)
+    assert spread.where("level = 3").first()[3:] == (3, 2000, 90, 4000.0)
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and plan.count(", 21") >= 2
