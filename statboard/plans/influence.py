@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,14 @@ def player_influence(scoring: DataFrame, damping: float = DAMPING, tolerance: fl
     Scores start in proportion to a node's games, with the right total on
     either side, which is close to the solution.  A round gives the team
     seasons their scores from the players and the players theirs from these.
-    From one round to the next, changes relative to a player's games shrink by
-    ``damping`` squared or more.  So the last changes bound what all further
-    rounds could add, and the rounds end when that is within ``tolerance``.
+    Links work both ways, so this is a symmetric problem, and Chebyshev's
+    steps between the rounds need about a third as many as passing on the
+    scores alone.
+
+    Passing scores on shrinks errors relative to a player's games by
+    ``damping`` squared or more.  So what a round changes bounds how far its
+    scores are from the solution, and the rounds end when that is within
+    ``tolerance``.
     """
     links = (
         scoring.where(F.col("playerID").isNotNull() & F.col("tmID").isNotNull())
@@ -52,20 +58,37 @@ def player_influence(scoring: DataFrame, damping: float = DAMPING, tolerance: fl
         (F.col("games") / F.col("season_games")).alias("to_player"),
     )
     shares = shares.checkpoint()
-    scores = players.withColumn("score", F.col("player_games") * F.lit(share / total))
+    # Kept once by player and once by season, so no round shuffles the links themselves.
+    tasks = int(scoring.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_player = shares.select("playerID", "season", "to_season").repartition(tasks, "playerID").persist(StorageLevel.DISK_ONLY)
+    by_season = shares.select("playerID", "season", "to_player").repartition(tasks, "season").persist(StorageLevel.DISK_ONLY)
+    scores = players.select(
+        "playerID", "player_games", (F.col("player_games") * F.lit(share / total)).alias("score"), F.lit(0.0).alias("step")
+    )
+    # The middle and half the width of the range that holds all eigenvalues, and the weights of the first step.
+    middle, half = 1 - damping**2 / 2, damping**2 / 2
+    ratio, kept, gain = half / middle, 0.0, 1 / middle
     while True:
-        given = shares.join(scores.select("playerID", "score"), "playerID").groupBy("season")
+        given = by_player.join(scores.select("playerID", "score"), "playerID").groupBy("season")
         given = given.agg((base + damping * F.sum(F.col("score") * F.col("to_season"))).alias("season_score"))
-        got = shares.join(given, "season").groupBy("playerID")
-        got = got.agg((base + damping * F.sum(F.col("season_score") * F.col("to_player"))).alias("new"))
-        change = F.abs(F.col("new") - F.col("score")) / F.col("player_games")
-        scores = scores.join(got, "playerID").select("playerID", "player_games", F.col("new").alias("score"), change.alias("change"))
+        got = by_season.join(given, "season").groupBy("playerID")
+        got = got.agg((base + damping * F.sum(F.col("season_score") * F.col("to_player"))).alias("passed"))
+        change = F.col("passed") - F.col("score")
+        step = F.lit(kept) * F.col("step") + F.lit(gain) * change
+        scores = scores.select("playerID", "player_games", "score", "step").join(got, "playerID").select(
+            "playerID", "player_games", "passed", change.alias("change"), (F.col("score") + step).alias("score"), step.alias("step")
+        )
         scores = scores.checkpoint()
-        # No player's further changes exceed the largest change per game, times the player's games, times this sum.
+        # No passed score is further from the solution than the largest change per game, times the player's games, times this.
         further = damping**2 / (1 - damping**2)
-        largest, weight = scores.agg(F.max("change"), F.max(F.col("player_games") / F.col("score"))).first()
-        if largest * further * weight <= tolerance:
-            return scores.select("playerID", "score")
+        per_game = F.max(F.abs("change") / F.col("player_games")), F.min(F.col("passed") / F.col("player_games"))
+        largest, least = scores.agg(*per_game).first()
+        if largest * further <= tolerance * least:
+            by_player.unpersist()
+            by_season.unpersist()
+            return scores.select("playerID", F.col("passed").alias("score"))
+        following = 1 / (2 * middle / half - ratio)
+        ratio, kept, gain = following, following * ratio, 2 * following / half
 
 
 def player_influence_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,16 @@ def test_rollup_spreads_over_tasks_as_lines_grow(spark):
     assert spread.where("level = 3").first()[3:] == (3, 2000, 90, 4000.0)
     plan = spread._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 2 and plan.count(", 21") >= 2
+
+
+def test_influence_needs_few_rounds_in_a_long_chain(spark, monkeypatch):
+    # Each player links two seasons, with more and more games.
+    chain = spark.range(80).selectExpr(
+        "concat('p', floor(id / 2)) AS playerID", "'T' AS tmID", "cast(ceil(id / 2) AS int) AS year", "cast(1 + id * id AS int) AS GP"
+    )
+    frame = type(chain)
+    saved, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: saved.append(1) or checkpoint(df, *a))
+    assert player_influence(chain).count() == 40
+    # Four tables, then one for each round.
+    assert len(saved) <= 4 + 15
