@@ -26,7 +26,8 @@ lines with the winners at read time (the winners alone are kept current).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,25 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let writers keep a file open in each of ``folders`` partition folders.
+
+    Otherwise a task has one file open at a time and sorts all its lines by
+    folder first, which spills them to disk.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, folders + 1)  # a task that reaches this number sorts the rest
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _write_buckets(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
+    with unsorted_writes(df.sparkSession, buckets):
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
 def _with_markers(lines: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -78,11 +91,11 @@ def init_revision_target(
     """Store the base lines and the starting target, both bucketed."""
     spark = lines.sparkSession
     keyed = lines.select(*[c for c in lines.columns]).withColumn(BUCKET, bucket_of(LINE_KEY, buckets))
-    keyed.write.mode("error").partitionBy(BUCKET).parquet(base)
+    _write_buckets(keyed, base, buckets, mode="error")
     stored = spark.read.parquet(base)
     start_lines = stored.select(*lines.columns, F.lit(None).cast("bigint").alias("last_revision_id"), BUCKET)
     all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias(BUCKET))
-    _with_markers(start_lines, all_buckets).write.mode("error").partitionBy(BUCKET).parquet(target)
+    _write_buckets(_with_markers(start_lines, all_buckets), target, buckets, mode="error")
     empty = spark.createDataFrame([], revisions_schema).select(*WINNER_COLUMNS)
     empty.withColumn(BUCKET, F.lit(0)).write.mode("error").partitionBy(BUCKET).parquet(winners)
 
@@ -109,8 +122,8 @@ def merge_revision_batch(
         BUCKET, bucket_of(LINE_KEY, buckets)
     )
     touched_df = spark.createDataFrame([(int(b),) for b in touched], f"{BUCKET} int")
-    _write_buckets(_with_markers(current, touched_df), target)
-    _write_buckets(new_winners, winners)
+    _write_buckets(_with_markers(current, touched_df), target, buckets)
+    _write_buckets(new_winners, winners, buckets)
 
 
 def start_revision_upsert(

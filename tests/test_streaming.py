@@ -94,6 +94,19 @@ def test_revision_upsert_is_order_free_and_replay_safe(spark):
     assert sorted(map(tuple, revisions.read_current_lines(spark, target).collect()), key=str) == want
 
 
+def test_lines_are_written_to_their_buckets_without_a_sort(spark):
+    folder = shared_folder(spark, "buckets")
+    spark.sql(f"CREATE TABLE unsorted_lines (n BIGINT, b BIGINT) USING parquet PARTITIONED BY (b) LOCATION '{folder}'")
+    explain = "EXPLAIN INSERT INTO unsorted_lines SELECT id, id % 4 FROM range(100)"
+    try:
+        assert "Sort" in spark.sql(explain).first()[0]
+        with revisions.unsorted_writes(spark, 4):
+            assert "Sort" not in spark.sql(explain).first()[0]
+        assert "Sort" in spark.sql(explain).first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_lines")
+
+
 def test_load_windows_count_every_line_in_time(spark):
     # Made-up lines over 110 years, landing in order, and one that comes far too late.
     starts = [dt.datetime(1917, 10, 1) + dt.timedelta(days=370 * i) for i in range(110)]
