@@ -220,7 +220,9 @@ def unmatched_scoring_ids(scoring: DataFrame, persons: DataFrame) -> DataFrame:
     """Stat-line player ids that no resolved person id equals.
 
     Lines are first reduced to one row per player id (lines, goal sum),
-    and only those summaries are anti-joined with the distinct ids.
+    and only those summaries meet the distinct ids.  They meet in an outer
+    join: Spark would move an anti-join before the sums, and then shuffle and
+    sort all lines.
     """
     per_player = (
         scoring.where(F.col("playerID").isNotNull())
@@ -230,7 +232,8 @@ def unmatched_scoring_ids(scoring: DataFrame, persons: DataFrame) -> DataFrame:
     ids = persons.select(first_present("playerID", "coachID", "hofID").alias("masterId")).where(
         F.col("masterId").isNotNull()
     ).distinct()
-    return per_player.join(ids, per_player["playerID"] == ids["masterId"], "left_anti")
+    matched = per_player.join(ids, per_player["playerID"] == ids["masterId"], "left")
+    return matched.where(F.col("masterId").isNull()).drop("masterId")
 
 
 def unmatched_scoring_ids_at(spark: SparkSession, folder: str) -> DataFrame:

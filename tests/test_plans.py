@@ -44,3 +44,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = executed(reports.team_season_goals_at(spark, sf001))
     assert "ReadSchema: struct<playerID:string,year:int,tmID:string,G:string>" in plan
     assert "PushedFilters: [IsNotNull(tmID)]" in plan
+
+
+def test_only_sums_per_player_are_shuffled_to_find_unmatched_ids(spark):
+    scoring = spark.createDataFrame([("a", "1"), ("a", "x"), ("b", "2"), ("c", None), (None, "9")], "playerID string, G string")
+    persons = spark.createDataFrame([("b", "a", None), ("b", None, None), (None, None, None)], "playerID string, coachID string, hofID string")
+    unmatched = lines.unmatched_scoring_ids(scoring, persons)
+    assert sorted(map(tuple, unmatched.collect())) == [("a", 2, 1.0), ("c", 1, None)]
+    plan = unmatched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate [playerID")
